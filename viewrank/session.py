@@ -41,16 +41,17 @@ def local_session(app: str = "viewrank", cores: int = 8, shuffle_partitions: int
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs: ``spark.checkpoint.dir``.
 
-    ``fallback`` is used, and recorded in the session, only where the
-    cluster names none (as in local tests).
+    Where the cluster names none, ``fallback`` is used and recorded in the
+    session (as in local tests); without a fallback, a folder under the
+    session's warehouse location, which is shared storage on a cluster.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        fallback = f"{warehouse.rstrip('/')}/viewrank-checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir() or fallback

@@ -139,3 +139,20 @@ def records_from_offsets(records: DataFrame, start: str | Mapping[int, int] = "e
         c = (F.col("partition") == F.lit(int(part))) & (F.col("offset") < F.lit(int(off)))
         cond = c if cond is None else cond | c
     return records.where(~F.coalesce(cond, F.lit(False)))
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A plain text log as one ``line`` row per line.
+
+    Lines are split at newlines only; a carriage return just before the
+    newline is dropped, any other character is kept, and blank lines stay as
+    empty strings. Large files are split across tasks by the text reader.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"))
+
+
+def text_line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """New text files in a folder read as a stream of ``line`` rows (rules as ``text_lines``)."""
+    raw = spark.readStream.option("lineSep", "\n").text(path)
+    return raw.select(F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"))
