@@ -42,6 +42,17 @@ def stamp_batch(wide: DataFrame, batch_id: Column | int, loaded_at: Column | Non
     )
 
 
+def wide_to_ranked(wide: DataFrame) -> DataFrame:
+    """Wide leaderboard rows as ``(window_end, batch_id, rank, url, view_count)``, one per filled rank."""
+    ranks = F.array(
+        *[
+            F.struct(F.lit(i).alias("rank"), F.col(f"url_{i}").alias("url"), F.col(f"views_{i}").alias("view_count"))
+            for i in (1, 2, 3)
+        ]
+    )
+    return wide.select("window_end", "batch_id", F.inline(ranks)).where(F.col("url").isNotNull())
+
+
 def merge_rows(board: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The table after loading ``new_rows``: one current row per window.
 

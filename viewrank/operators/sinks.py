@@ -33,12 +33,13 @@ class LeaderboardTable:
 
     def load(self, rows: DataFrame) -> None:
         """Write ``rows`` (leaderboard columns) replacing their batch ids."""
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select(*LEADERBOARD_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            rows.select(*LEADERBOARD_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path)
+        )
 
     def rows(self) -> DataFrame:
         """Every stored row, all batches."""
