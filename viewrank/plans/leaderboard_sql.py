@@ -2,11 +2,16 @@
 tables registered as views under their own names."""
 
 CURRENT_LEADERBOARD_SQL = """
+-- Tied distinct rows may return any of them; nulls order first, as in Spark.
 WITH ranked AS (
   SELECT DISTINCT * FROM page_leaderboard
 ),
 best AS (
-  SELECT window_end, arg_max(ranked, (batch_id, loaded_at, url_1, views_1, url_2, views_2, url_3, views_3)) AS r,
+  SELECT window_end,
+         arg_max(ranked, (batch_id, loaded_at,
+                          url_1 IS NOT NULL, url_1, views_1 IS NOT NULL, views_1,
+                          url_2 IS NOT NULL, url_2, views_2 IS NOT NULL, views_2,
+                          url_3 IS NOT NULL, url_3, views_3 IS NOT NULL, views_3)) AS r,
          count(DISTINCT batch_id) AS revisions
   FROM ranked GROUP BY window_end
 )
