@@ -5,6 +5,13 @@ rows are first counted per key and pane (the event second floored to the
 slide), which partial aggregation does before any shuffle, and only the
 pane counts fan out to their ``size / slide`` windows. A hot key or a burst
 of repeated lines costs one pane row, not one row per event and window.
+
+The pane counts, not the fanned-out rows, are what crosses the network:
+each pane row is sent to the time block(s) of ``block`` seconds that its
+window ends fall in, partitioned by ``(key, block)``, and fans out and sums
+inside that partition. A block is a function of the window end, so the sum
+needs no further shuffle, and a hot key is spread over its time blocks
+instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -38,12 +45,15 @@ def window_counts(
     slide: int,
     first_end: Column | None = None,
     time_col: str = "event_time",
+    block: int | None = None,
 ) -> DataFrame:
     """Rows per ``key`` and window as ``(key, window_end, view_count)``.
 
     ``first_end`` optionally gives, per row, the earliest window end (epoch
     seconds) the row still counts in; windows before it leave the row out.
     Rows whose ``first_end`` lies past their last window count nowhere.
+    ``block`` (default ``size``, a multiple of ``slide``) is the span of
+    window ends that one partition of a key handles.
     """
     check_window(size, slide)
     panes = with_pane(events, slide, time_col)
@@ -52,8 +62,15 @@ def window_counts(
         lo = F.greatest(lo, F.coalesce(first_end, lo))
     panes = panes.withColumn("lo", lo).where(F.col("lo") <= F.col("p") + size)
     per_pane = panes.groupBy(key, "p", "lo").agg(F.count(F.lit(1)).alias("n"))
-    fanned = per_pane.select(
-        key, F.explode(F.sequence(F.col("lo"), F.col("p") + size, F.lit(slide))).alias("e"), "n"
-    )
-    counts = fanned.groupBy(key, "e").agg(F.sum("n").alias("view_count"))
+    block = block or size
+    check_window(block, slide)
+    hi = F.col("p") + size
+    first_block, last_block = F.floor(F.col("lo") / block), F.floor(hi / block)
+    placed = per_pane.select(
+        key, "p", "lo", "n", F.explode(F.sequence(first_block, last_block)).alias("b")
+    ).repartition(key, "b")
+    start = F.col("b") * block
+    ends = F.sequence(F.greatest(F.col("lo"), start), F.least(hi, start + (block - slide)), F.lit(slide))
+    fanned = placed.select(key, "b", F.explode(ends).alias("e"), "n")
+    counts = fanned.groupBy(key, "b", "e").agg(F.sum("n").alias("view_count"))
     return counts.select(key, to_time(F.col("e")).alias("window_end"), "view_count")
