@@ -16,6 +16,8 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # The access-log time token: dd/MM/yyyy:HH:mm:ss with fixed-width numeric fields.
 LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
+# (1-based position, width) of day, month, year, hour, minute and second in it.
+_LOG_TIME_FIELDS = [(1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)]
 
 # Epoch seconds that a Spark timestamp (microseconds in a 64-bit long) can hold.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
@@ -48,19 +50,27 @@ def log_time(token: Column, zone: str = "UTC") -> Column:
     (day 32, month names, brackets or hour 24 give null). Independent of the
     session time zone.
     """
-    parts = [F.regexp_extract(token, LOG_TIME, i).try_cast("int") for i in range(1, 7)]
+    # The pattern fixes every field's width, so once it matches, the fields
+    # sit at fixed positions and plain substrings read them.
+    parts = [F.substring(token, pos, width).try_cast("int") for pos, width in _LOG_TIME_FIELDS]
     day, month, year, hour, minute, second = parts
     made = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(zone))
     return F.when(token.rlike(LOG_TIME), made)
 
 
-def behavior_fields(line: Column) -> dict[str, Column]:
+BEHAVIOR_SEPARATOR = ","
+ACCESS_SEPARATOR = " "
+
+
+def behavior_fields(line: Column, fields: Column | None = None) -> dict[str, Column]:
     """Typed fields of a ``user_id,item_id,category_id,behavior,epoch_seconds`` line.
 
-    Fields after the fifth are ignored. A field that fails its rule is null;
-    ``behavior_ok`` says whether the whole line parses.
+    ``fields`` is the line split on commas, if already at hand. Fields after
+    the fifth are ignored. A field that fails its rule is null; ``ok`` says
+    whether the whole line parses.
     """
-    fields = F.split(line, ",", -1)
+    if fields is None:
+        fields = F.split(line, BEHAVIOR_SEPARATOR, -1)
     user_id = strict_long(F.get(fields, 0))
     item_id = strict_long(F.get(fields, 1))
     category_id = strict_int(F.get(fields, 2))
@@ -84,14 +94,16 @@ def behavior_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def access_fields(line: Column, zone: str = "UTC") -> dict[str, Column]:
+def access_fields(line: Column, zone: str = "UTC", tokens: Column | None = None) -> dict[str, Column]:
     """Typed fields of an ``ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url`` line.
 
-    Tokens are separated by single spaces (two spaces make an empty token,
-    tabs do not separate); tokens after the seventh are ignored; the zone
-    token is ignored and the time is read in ``zone``.
+    ``tokens`` is the line split on spaces, if already at hand. Tokens are
+    separated by single spaces (two spaces make an empty token, tabs do not
+    separate); tokens after the seventh are ignored; the zone token is
+    ignored and the time is read in ``zone``.
     """
-    tokens = F.split(line, " ", -1)
+    if tokens is None:
+        tokens = F.split(line, ACCESS_SEPARATOR, -1)
     event_time = log_time(F.get(tokens, 3), zone)
     ok = line.isNotNull() & (F.size(tokens) >= 7) & event_time.isNotNull()
     return {

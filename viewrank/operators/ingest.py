@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions.parsing import access_fields, behavior_fields, decoded_line
+from viewrank.functions.parsing import (
+    ACCESS_SEPARATOR,
+    BEHAVIOR_SEPARATOR,
+    access_fields,
+    behavior_fields,
+    decoded_line,
+)
 from viewrank.sources.topics import POSITION
 
 BEHAVIOR_COLUMNS = POSITION + ["user_id", "item_id", "category_id", "behavior", "event_time"]
@@ -18,6 +24,20 @@ ACCESS_COLUMNS = POSITION + ["ip", "user_id", "event_time", "method", "url"]
 REJECT_COLUMNS = POSITION + ["line"]
 
 
+def _split_lines(records: DataFrame, separator: str) -> DataFrame:
+    """Decoded ``line`` and its ``tokens``, split once per record.
+
+    A filter on the parse result is pushed below the projection that makes
+    it, with every field expression substituted in, and a filter gets no
+    common-subexpression elimination: each field would split the line
+    again. A generator's output cannot be substituted, so producing
+    ``tokens`` through ``inline`` keeps the split to one per record.
+    """
+    lined = records.select(*POSITION, "timestamp", decoded_line(F.col("value")).alias("line"))
+    once = F.array(F.struct(F.split(F.col("line"), separator, -1).alias("tokens")))
+    return lined.select(*POSITION, "timestamp", "line", F.inline(once))
+
+
 def _parse(records: DataFrame, fields: dict, names: list[str]) -> DataFrame:
     typed = [fields[n].alias(n) for n in names if n not in POSITION]
     return records.select(*POSITION, "timestamp", F.col("line"), fields["ok"].alias("parsed_ok"), *typed)
@@ -26,15 +46,15 @@ def _parse(records: DataFrame, fields: dict, names: list[str]) -> DataFrame:
 def parse_behavior(records: DataFrame) -> DataFrame:
     """Records with typed behaviour fields, the decoded ``line``, the record
     ``timestamp`` (arrival order) and a ``parsed_ok`` flag."""
-    lined = records.select(*POSITION, "timestamp", decoded_line(F.col("value")).alias("line"))
-    return _parse(lined, behavior_fields(F.col("line")), BEHAVIOR_COLUMNS)
+    split = _split_lines(records, BEHAVIOR_SEPARATOR)
+    return _parse(split, behavior_fields(F.col("line"), F.col("tokens")), BEHAVIOR_COLUMNS)
 
 
 def parse_access(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Records with typed access-log fields, the decoded ``line``, the record
     ``timestamp`` (arrival order) and a ``parsed_ok`` flag."""
-    lined = records.select(*POSITION, "timestamp", decoded_line(F.col("value")).alias("line"))
-    return _parse(lined, access_fields(F.col("line"), zone), ACCESS_COLUMNS)
+    split = _split_lines(records, ACCESS_SEPARATOR)
+    return _parse(split, access_fields(F.col("line"), zone, F.col("tokens")), ACCESS_COLUMNS)
 
 
 def ingest_behavior(records: DataFrame) -> DataFrame:
