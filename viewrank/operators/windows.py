@@ -8,15 +8,21 @@ of repeated lines costs one pane row, not one row per event and window.
 
 The pane counts, not the fanned-out rows, are what crosses the network:
 each pane row is sent to the time block(s) of ``block`` seconds that its
-window ends fall in, partitioned by ``(key, block)``, and fans out and sums
-inside that partition. A block is a function of the window end, so the sum
-needs no further shuffle, and a hot key is spread over its time blocks
-instead of landing in one task.
+window ends fall in, partitioned by ``(key, block)``. A block is a function
+of the window end, so nothing after that shuffles again, and a hot key is
+spread over its time blocks instead of landing in one task.
+
+Inside a partition the counts come from a difference array: a pane adds
+``+n`` at its first window end in the block and ``-n`` one slide after its
+last, and a running sum over the window ends gives the count, which stays
+constant until the next change. Only those runs of constant count are
+expanded to one row per window end, so a pane costs two rows and no
+aggregation runs over the (``size / slide`` times larger) output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.timing import check_window, epoch_seconds, pane_start, to_time
@@ -70,7 +76,20 @@ def window_counts(
         key, "p", "lo", "n", F.explode(F.sequence(first_block, last_block)).alias("b")
     ).repartition(key, "b")
     start = F.col("b") * block
-    ends = F.sequence(F.greatest(F.col("lo"), start), F.least(hi, start + (block - slide)), F.lit(slide))
-    fanned = placed.select(key, "b", F.explode(ends).alias("e"), "n")
-    counts = fanned.groupBy(key, "b", "e").agg(F.sum("n").alias("view_count"))
+    last_in_block = start + (block - slide)
+    rise = F.struct(F.greatest(F.col("lo"), start).alias("e"), F.col("n").alias("d"))
+    fall = F.struct((hi + slide).alias("e"), (-F.col("n")).alias("d"))
+    steps = F.array(rise, F.when(hi < last_in_block, fall))
+    deltas = placed.select(key, "b", F.inline(F.filter(steps, lambda x: x.isNotNull())))
+    changes = deltas.groupBy(key, "b", "e").agg(F.sum("d").alias("d"))
+    timeline = Window.partitionBy(key, "b").orderBy("e")
+    runs = changes.select(
+        key,
+        "b",
+        "e",
+        F.sum("d").over(timeline.rowsBetween(Window.unboundedPreceding, 0)).alias("view_count"),
+        F.lead("e").over(timeline).alias("next_e"),
+    ).where(F.col("view_count") > 0)
+    run_end = F.coalesce(F.col("next_e") - slide, F.col("b") * block + (block - slide))
+    counts = runs.select(key, F.explode(F.sequence("e", run_end, F.lit(slide))).alias("e"), "view_count")
     return counts.select(key, to_time(F.col("e")).alias("window_end"), "view_count")

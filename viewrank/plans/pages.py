@@ -149,8 +149,8 @@ def first_page_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows counted then are those that arrived while the largest event time
     seen was still below that point, i.e. with ``M < E + 2 s``.
     """
-    parsed = with_prior_max(parsed_access(spark, tables_dir), "event_time", M)
-    rows = ingest.filter_get_requests(parsed)
+    parsed = parsed_access(spark, tables_dir)
+    rows = ingest.filter_get_requests(with_prior_max(parsed, "event_time", M))
     first_end = ceil_to(epoch_seconds(F.col(M)) - (RANKS_AFTER - 1), SLIDE)
     counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end)
     # Only windows whose ranking point was reached by some row are published.
