@@ -7,6 +7,7 @@ also checked on input that is not well formed.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from viewrank.plans import items, items_sql, leaderboard, leaderboard_sql, pages, pages_sql, topics, topics_sql
@@ -87,7 +88,9 @@ def test_backfill_topic_keeps_every_line(spark, tables, tmp_path):
     df = topics.backfill_topic(spark, path, target_dir=str(tmp_path / "replay"))
     assert df.where("key IS NOT NULL").count() == 0
     assert_same(df.select("key", "value"), con, topics_sql.BACKFILL_TOPIC_SQL)
-    # offsets are dense per partition, starting at 0
-    gaps = df.groupBy("partition").agg({"offset": "max", "*": "count"}).collect()
+    # offsets are unique and dense per partition, starting at 0
+    gaps = df.groupBy("partition").agg(
+        F.max("offset").alias("top"), F.count(F.lit(1)).alias("n"), F.count_distinct("offset").alias("distinct")
+    ).collect()
     for row in gaps:
-        assert row["max(offset)"] == row["count(1)"] - 1
+        assert row["distinct"] == row["n"] and row["top"] == row["n"] - 1

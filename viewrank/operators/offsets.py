@@ -61,5 +61,7 @@ def records_after_commits(records: DataFrame, commits: DataFrame, group_id: str,
     mine = commits.where((F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(topic)))
     starts = last_commits(mine).select("partition", F.col("last_offset").alias("_start"))
     cols = records.columns
-    kept = records.where(F.col("topic") == F.lit(topic)).join(starts, "partition", "left")
+    # One row per partition of the topic: bounded by the topic's partition
+    # count, so the archive is never shuffled on that handful of keys.
+    kept = records.where(F.col("topic") == F.lit(topic)).join(F.broadcast(starts), "partition", "left")
     return kept.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*cols)

@@ -8,7 +8,7 @@ never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.leaderboard import LEADERBOARD_COLUMNS, current_rows
@@ -77,19 +77,32 @@ def jdbc_load_batch(rows: DataFrame, url: str, table: str, batch_id: int, proper
 
 
 def keyless_records(values: DataFrame, topic: str, partitions: int, value_col: str = "value") -> DataFrame:
-    """Payloads as new topic records with no key, spread round-robin over ``partitions``.
-
-    ``offset`` counts from 0 within each topic partition; ``timestamp`` is
-    the write time. Each topic partition is one Spark partition, so offsets
-    come from the row's position in it, with no sort.
+    """Payloads as new topic records with no key, spread over ``partitions`` topic partitions.
+
+    Each Spark partition of ``values`` goes wholly to topic partition
+    ``spark partition id mod partitions``. ``offset`` counts from 0 within
+    each topic partition, densely: a table with one row per Spark partition
+    holds its row count, a running sum over it gives each Spark partition
+    its first offset, and a row's offset is that plus its position in its
+    Spark partition. No topic partition is written by a single task, and
+    nothing is sorted. ``timestamp`` is the write time.
     """
-    spread = values.select(F.col(value_col).cast("binary").alias("value")).repartition(partitions)
-    return spread.select(
+    placed = values.select(
+        F.col(value_col).cast("binary").alias("value"),
+        F.spark_partition_id().alias("_sp"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))).alias("_pos"),
+    ).withColumn("_tp", F.pmod(F.col("_sp"), F.lit(partitions)))
+    sizes = placed.groupBy("_tp", "_sp").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_tp").orderBy("_sp").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_sp", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    # One row per Spark partition of the input: bounded by its split count.
+    numbered = placed.join(F.broadcast(bases), "_sp")
+    return numbered.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))).alias("offset"),
+        F.col("_tp").cast("int").alias("partition"),
+        (F.col("_base") + F.col("_pos")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
