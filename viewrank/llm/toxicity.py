@@ -32,7 +32,7 @@ CURVE_SHARE = 5
 DISCOUNT = 0.75
 OWN_ORDER = 9  # letters in the sequences that each class counts for itself
 SHARED_ORDER = 3
-# A word tells the classes apart only if it stands in so many texts.
+# The models learn from words that stand in so many texts of the sample.
 MIN_TEXTS = 3
 # Which of a text's most toxic words are looked at.
 PLACES = (1, 2, 3, 5)
@@ -102,8 +102,7 @@ class TwoModels:
         """``counts``: in how many texts of each class a word stands."""
         letters = Letters(words)
         keys, context = letters.sequences(OWN_ORDER)
-        often = (counts.sum(axis=1) >= MIN_TEXTS)[letters.word[letters.at]]
-        keys, context, weights = keys[often], context[often], counts[letters.word[letters.at[often]]]
+        weights = counts[letters.word[letters.at]]
         different, example, at = np.unique(keys, return_index=True, return_inverse=True)
         own = np.stack([np.bincount(at, weights=w) for w in weights.T], axis=1) if len(at) else np.zeros((0, 2))
         self.own = Shares(different, context[example], own)
@@ -163,7 +162,7 @@ def fit_models(sample: DataFrame) -> TwoModels:
     counted = sample.select("toxic", word).where("word != ''").groupBy("word").agg(
         F.count(F.when(F.col("toxic") == 1, 1)).alias("toxic"), F.count(F.when(F.col("toxic") == 0, 1)).alias("ordinary")
     )
-    table = counted.toArrow()
+    table = counted.where(F.col("toxic") + F.col("ordinary") >= MIN_TEXTS).toArrow()
     counts = np.stack([table.column(c).to_numpy() for c in ("toxic", "ordinary")], axis=1).astype(float).reshape(-1, 2)
     return TwoModels(table.column("word").to_pylist(), counts)
 
