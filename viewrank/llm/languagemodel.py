@@ -73,6 +73,17 @@ class Grams:
         self.owner, self.place = owner, place
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts as one byte each; from 255 on, the count itself follows after all bytes."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, n).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, "<u8", offset=n)
+    return counts
+
+
 def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of the equal hash ranges begins in ascending keys, and the end."""
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
@@ -123,20 +134,20 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
         grams = Grams(block_texts(table), order)
         learned = ~table.column("held_out").to_numpy()
         used = grams.where[:, learned[grams.owner]]
-        counts = np.bincount(used.ravel(), minlength=len(grams.keys)).astype("<u4")
+        counts = np.bincount(used.ravel(), minlength=len(grams.keys))
         bounds = _range_bounds(grams.keys, ranges)
         return pa.table({
             "part": np.arange(ranges),
             "block": np.full(ranges, table.column("block")[0].as_py()),
             "texts": np.full(ranges, learned.sum()),
             "keys": pa.array([grams.keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
         keys, where = np.unique(np.concatenate(asked), return_inverse=True)
-        sent = np.concatenate([np.frombuffer(c, "<u4") for c in table.column("counts").to_pylist()])
+        sent = np.concatenate([_unpack(c, len(a)) for c, a in zip(table.column("counts").to_pylist(), asked)])
         totals = np.bincount(where, weights=sent, minlength=len(keys)).astype(np.int64)
         single = totals[(keys & np.uint64(1)) == 0]
         ends = np.append(0, np.cumsum([len(a) for a in asked]))
@@ -147,13 +158,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
             "tokens": np.full(rows, single.sum()),
             "types": np.full(rows, (single > 0).sum()),
             "texts": np.full(rows, table.column("texts").to_numpy().sum()),
-            "totals": pa.array([totals[where[a:b]].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+            "totals": pa.array([_pack(totals[where[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
         })
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block_texts(table), order)
-        answers = answers.sort_by("part")
-        counts = np.concatenate([np.frombuffer(t, "<u4") for t in answers.column("totals").to_pylist()]).astype(np.float64)
+        sizes = np.diff(_range_bounds(grams.keys, ranges))
+        totals = answers.sort_by("part").column("totals").to_pylist()
+        counts = np.concatenate([_unpack(t, n) for t, n in zip(totals, sizes.tolist())]).astype(np.float64)
         tokens, types = (int(answers.column(c).to_numpy().sum()) for c in ("tokens", "types"))
         own = counts[grams.where[0]]
         base = np.log10((own + 1) / (tokens + types + 1))
