@@ -1,10 +1,11 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-The join is exact. Two similar sets share a token among the rarest of each, so
-only documents that meet at such a token can link; they form families. Within
-a family, similar documents stand together in small groups, and a token-group
-matrix tells how many tokens of a document occur anywhere in a group. Only
-groups where that bound allows a link are opened and compared.
+The join is exact. Each set's tokens are dealt into slots by their hash, more
+slots than two similar sets can differ in, so some slot of such sets is equal.
+Documents that have an equal slot form families. Within a family, similar
+documents stand together in small groups, and a token-group matrix tells how
+many tokens of a document occur anywhere in a group. Only groups where that
+bound allows a link are opened and compared.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from viewrank.llm.components import components, stored
 from viewrank.llm.textarrays import Texts, chunks, hash_spans, join_hashes, mix, runs
@@ -23,13 +23,22 @@ from viewrank.llm.textarrays import Texts, chunks, hash_spans, join_hashes, mix,
 SHINGLE = 4
 MIN_PERCENT = 85
 
-# Tokens known as frequent; they only decide in which order tokens are looked at.
+# Tokens known as frequent; they only decide which equal slots count as a meeting.
 FREQUENT_TOKENS = 1 << 16
 FREQUENT_IN_CHUNK = 3
 # Documents in a group of the matrix, and tokens that a task compares at once.
 GROUP = 16
 CELL_TOKENS = 3_000_000
 
+# Tokens in a slot of the largest sets of a size class; sizes double from class to class.
+SLOT_TOKENS = 5
+# Uncommon tokens that an equal slot should hold, if the set has enough such slots.
+SLOT_UNCOMMON = 3
+# Below this size, slots may by chance be too few, and single tokens stand in for them.
+SMALL_SET = 256
+# Slots whose hashes one task compares.
+RANGE_SLOTS = 2_000_000
+
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different shingles of each text, ascending, in one array, and where each text's begin."""
@@ -75,45 +84,115 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, set_id long, token long, in_texts long")
 
 
-def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Links from each set to the smallest set that has one of its rarest tokens among its own rarest.
+def set_slots(tokens: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each slot of each set, the number of its set, and whether a meeting there counts.
 
-    Frequent tokens come last, so a passage that many documents quote brings
-    them together only where it is most of their text. Sets that meet within a
-    chunk are linked there, and one of them stands for all at that token.
+    Of two sets that link, the larger has at most ``most`` tokens in or out of
+    the other. If it has more slots than that which count, one of them is the
+    same in both. So a set counts the slots with the most uncommon tokens,
+    as long as there are enough, and every set shows all of its slots. A set
+    also shows its slots as a member of the next size class, if a set there may
+    be its larger partner.
+    """
+    sizes = np.diff(first)
+    most = 2 * sizes * (100 - percent) // (100 + percent)
+    level = np.frexp(np.maximum(sizes, 1).astype(float))[1] - 1
+    partner_above = 100 * sizes >= percent * (2 << level)
+    partners = 100 * sizes >= percent * (sizes + 1)  # smaller sets only link to equal ones
+    keys, owners, counts = [], [], []
+    for up in (0, 1):
+        chosen = np.flatnonzero((sizes > 0) & partners & (partner_above if up else True))
+        if not len(chosen):
+            continue
+        n = sizes[chosen]
+        token = tokens[runs(first[:-1][chosen], n)]
+        uncommon = ~common[runs(first[:-1][chosen], n)]
+        owner = np.repeat(chosen, n)
+        cls = (level[chosen] + up).astype(np.int64)
+        slots = np.maximum((2 << cls) // SLOT_TOKENS, 2)
+        slot = (token % np.repeat(slots, n).astype(np.uint64)).astype(np.int64)
+        place = owner * (int(slots.max()) + 1) + slot
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        slot_owner = owner[order][begins]
+        level_of = np.zeros(len(sizes), np.uint64)
+        level_of[chosen] = cls
+        keys.append(mix(np.add.reduceat(mix(token[order]), begins) + level_of[slot_owner]))
+        owners.append(slot_owner)
+        held = np.add.reduceat(uncommon[order].astype(np.int64), begins)
+        count = np.zeros(len(begins), bool)
+        if not up:
+            undecided = most > 0
+            for least in range(SLOT_UNCOMMON, -1, -1):
+                enough = np.bincount(slot_owner[held >= least], minlength=len(sizes)) > most
+                count |= (held >= least) & (enough & undecided)[slot_owner]
+                undecided &= ~enough
+            missed = undecided
+        counts.append(count)
+        if up:
+            continue
+        # Two linked sets share a token among the first few of each in any one order.
+        small = np.flatnonzero(partners & (sizes > 0) & (sizes < SMALL_SET))
+        wanted = sizes[small] - _needed(sizes[small], percent) + 1
+        keys.append(mix(tokens[runs(first[:-1][small], wanted)]))
+        owners.append(np.repeat(small, wanted))
+        counts.append(missed[owners[-1]])
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(counts)
+
+
+def _stars(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort equal keys together; per row its place, and the smallest id that counts at its key, if any does."""
+    order = np.lexsort((ids, ~counts, keys))
+    keys, ids, counts = keys[order], ids[order], counts[order]
+    begins = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
+    head = np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0)) if len(keys) else order
+    return order, ids[head], counts[head]
+
+
+def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, ranges: int) -> DataFrame:
+    """Links from each set to the smallest set that has an equal slot.
+
+    Slots travel packed, one row for each chunk of text and hash range. Sets
+    that meet within a chunk are linked there, and one of them stands for all.
     """
-    order = np.argsort(frequent)
-    ascending, rank = frequent[order], order.astype(np.uint64)
+    frequent = np.sort(frequent)
+    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in chunks(batches, "text"):
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (_, texts) in enumerate(chunks(batches, "text")):
             tokens, first = shingle_sets(texts, size)
-            ids, sizes = set_ids(tokens, first), np.diff(first)
-            value = tokens >> np.uint64(1)
-            if len(ascending):
-                place = np.minimum(np.searchsorted(ascending, tokens), len(ascending) - 1)
-                known = ascending[place] == tokens
-                # The most frequent token comes last of all.
-                value[known] = np.uint64((1 << 64) - 1) - rank[place[known]]
-            owner = np.repeat(np.arange(len(texts)), sizes)
-            by_rarity = np.lexsort((value, owner))
-            wanted = np.where(sizes > 0, sizes - _needed(sizes, percent) + 1, 0)
-            chosen = by_rarity[runs(first[:-1], wanted)]
-            token, owner_id = tokens[chosen], ids[owner[chosen]]
-            order = np.lexsort((owner_id, token))
-            token, owner_id = token[order], owner_id[order]
-            begins = np.append(True, token[1:] != token[:-1]) if len(token) else np.zeros(0, bool)
-            least = owner_id[np.maximum.accumulate(np.where(begins, np.arange(len(token)), 0))] if len(token) else owner_id
-            local = ~begins & (owner_id != least)
+            common = np.zeros(len(tokens), bool)
+            if len(frequent):
+                common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+            keys, owner, counts = set_slots(tokens, first, percent, common)
+            ids = set_ids(tokens, first)
+            order, star, met = _stars(keys, ids[owner], counts)
+            keys, id_of, counts = keys[order], ids[owner][order], counts[order]
+            links = np.unique(np.stack([id_of, star], axis=1)[met & (id_of != star)], axis=0)
+            begins = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
+            sent = begins | ~met
+            keys, id_of, counts = keys[sent], id_of[sent], counts[sent]
+            bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).tolist()
+            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(token[begins].view(np.int64), owner_id[local])),
-                pa.array(np.append(owner_id[begins], owner_id[local])),
-                pa.array(np.append(np.zeros(begins.sum(), np.int64), least[local]), mask=np.append(np.ones(begins.sum(), bool), np.zeros(local.sum(), bool))),
-            ], names=["token", "a", "b"])
+                pa.array(np.arange(ranges)), cut(keys), cut(id_of), cut(counts),
+                pa.array([links.tobytes() if r == number % ranges else b"" for r in range(ranges)], pa.binary()),
+            ], names=["part", "keys", "ids", "counts", "links"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, ids, counts, links = (
+            np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("keys", np.uint64), ("ids", np.int64), ("counts", bool), ("links", np.int64))
+        )
+        order, star, met = _stars(keys, ids, counts)
+        pairs = np.stack([ids[order], star], axis=1)[met]
+        pairs = np.unique(np.concatenate([pairs[pairs[:, 0] != pairs[:, 1]], links.reshape(-1, 2)]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    found = docs.select("text").mapInArrow(rarest, "token long, a long, b long")
-    at_token = Window.partitionBy("token", F.col("b").isNull())
-    return found.select("a", F.coalesce("b", F.min("a").over(at_token)).alias("b")).where("a != b").distinct()
+    shown = docs.select("text").mapInArrow(show, "part long, keys binary, ids binary, counts binary, links binary")
+    return shown.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -197,7 +276,8 @@ def _links(cells: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         a, b = (np.array([ids[one[x[k]]] for x in links], np.int64) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    texts = docs.select("doc_id", "text").join(cells, "doc_id").select("cell", "set_id", "family", "part", "other", "text")
+    # The cells grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(cells.hint("merge"), "doc_id").select("cell", "set_id", "family", "part", "other", "text")
     found = texts.mapInArrow(sets, "cell long, set_id long, family long, part long, other long, tokens binary")
     return found.groupBy("cell").applyInArrow(compare, "a long, b long")
 
@@ -219,7 +299,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = SHINGLE,
     frequent = np.array([r.token for r in top.select("token").collect()], np.int64).view(np.uint64)
     sets = profiles.where("token is null").select("doc_id", "n_shingles", "set_id")
 
-    families = components(spark, _meetings(docs, size, percent, frequent))
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    families = components(spark, _meetings(docs, size, percent, frequent, total // (2 * RANGE_SLOTS) + 1))
     one_each = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     members = stored(one_each.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id"), "members")
     linked = components(spark, _links(_cells(members), docs, size, percent))
