@@ -19,8 +19,9 @@ LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 # (1-based position, width) of day, month, year, hour, minute and second in it.
 _LOG_TIME_FIELDS = [(1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)]
 
-# Epoch seconds that a Spark timestamp (microseconds in a 64-bit long) can hold.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# Epoch seconds that a Spark timestamp (microseconds in a 64-bit long) can hold,
+# less a day, so that the windows around an event time can be held as well.
+MAX_EPOCH_SECONDS = 9_223_372_036_854 - 86_400
 
 
 def decoded_line(value: Column) -> Column:
@@ -40,22 +41,22 @@ def strict_int(text: Column) -> Column:
 
 def epoch_seconds_to_time(seconds: Column) -> Column:
     """Timestamp of whole epoch seconds; null where Spark cannot represent it."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def log_time(token: Column, zone: str = "UTC") -> Column:
     """Instant of a ``dd/MM/yyyy:HH:mm:ss`` token read as wall time in ``zone``.
 
     Every field must have its fixed width and the date and time must exist
-    (day 32, month names, brackets or hour 24 give null). Independent of the
-    session time zone.
+    (day 32, year 0, month names, brackets, hour 24 or second 60 give null).
+    Independent of the session time zone.
     """
     # The pattern fixes every field's width, so once it matches, the fields
     # sit at fixed positions and plain substrings read them.
     parts = [F.substring(token, pos, width).try_cast("int") for pos, width in _LOG_TIME_FIELDS]
     day, month, year, hour, minute, second = parts
     made = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(zone))
-    return F.when(token.rlike(LOG_TIME), made)
+    return F.when(token.rlike(LOG_TIME) & (second < 60) & (year > 0), made)
 
 
 BEHAVIOR_SEPARATOR = ","

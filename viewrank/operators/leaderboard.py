@@ -53,34 +53,19 @@ def wide_to_ranked(wide: DataFrame) -> DataFrame:
     return wide.select("window_end", "batch_id", F.inline(ranks)).where(F.col("url").isNotNull())
 
 
-def merge_rows(board: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The table after loading ``new_rows``: one current row per window.
-
-    Loaded windows take their new row (its batch id is the newest); other
-    windows keep their current row. Loading the same batch again changes nothing.
-    """
-    stored = board.select(*LEADERBOARD_COLUMNS)
-    # A batch id already stored is replaced, not added to.
-    fresh = new_rows.select(*LEADERBOARD_COLUMNS)
-    replaced = stored.join(fresh.select("batch_id").distinct(), "batch_id", "left_anti")
-    return current_rows(replaced.unionByName(fresh))
-
-
 def report_rows(reports: DataFrame, keep: list[str]) -> DataFrame:
     """Rank rows recovered from page report texts.
 
     Reads a report only if its second line is a valid window-end line; each
-    later newline-ended line that is exactly a page rank line gives
-    ``(rank, url, view_count)``.
+    later line that is exactly a page rank line gives ``(rank, url,
+    view_count)``, also the last one of a text that ends without a newline.
     The per-report work is array functions on the text, with no shuffle.
     """
     lines = F.split(F.regexp_replace(F.col("report"), "\r\n", "\n"), "\n", -1)
     staged = reports.select(
         *keep,
         parse_window_line(F.get(lines, 1)).alias("window_end"),
-        # Lines 3 .. n-1: the text after the last newline is not a whole line
-        # (empty for a complete report, a cut-off fragment otherwise).
-        F.filter(F.slice(lines, 3, F.greatest(F.size(lines) - 3, F.lit(0))), lambda x: x.rlike(PAGE_LINE)).alias("ranks"),
+        F.filter(F.slice(lines, 3, F.greatest(F.size(lines) - 2, F.lit(0))), lambda x: x.rlike(PAGE_LINE)).alias("ranks"),
     ).where(F.col("window_end").isNotNull())
     exploded = staged.select(*keep, "window_end", F.explode("ranks").alias("l"))
     out = exploded.select(

@@ -8,7 +8,8 @@ never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.leaderboard import LEADERBOARD_COLUMNS, current_rows
@@ -20,39 +21,51 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 class LeaderboardTable:
-    """A leaderboard kept as parquet files partitioned by ``batch_id``.
+    """A leaderboard kept as parquet files, one folder per load.
 
-    ``load`` overwrites exactly the partitions of the batch ids it writes
-    (dynamic partition overwrite), so loading a batch twice is a no-op;
-    ``current`` gives each window's row of the highest batch id.
+    ``load`` overwrites exactly the folder of its load (dynamic partition
+    overwrite), so a replayed load replaces itself; ``seed`` takes over the rows
+    of another table as one load, however many batches they hold; ``current``
+    gives each window's row of the highest batch id.
     """
 
+    SEED = -1
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def load(self, rows: DataFrame) -> None:
-        """Write ``rows`` (leaderboard columns) replacing their batch ids."""
+    def load(self, rows: DataFrame, load_id: Column | None = None) -> None:
+        """Write ``rows`` (leaderboard columns), replacing earlier loads of their batch ids."""
         (
-            rows.select(*LEADERBOARD_COLUMNS)
+            rows.select(*LEADERBOARD_COLUMNS, (F.col("batch_id") if load_id is None else load_id).alias("load_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("load_id")
             .parquet(self.path)
         )
 
+    def seed(self, rows: DataFrame) -> None:
+        """Take over the rows of another table."""
+        self.load(rows, F.lit(self.SEED))
+
+    def exists(self) -> bool:
+        """Whether anything has been loaded."""
+        try:
+            self.rows()
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
+
     def rows(self) -> DataFrame:
         """Every stored row, all batches."""
-        stored = self.spark.read.parquet(self.path)
-        # The partition column is read back with an inferred type.
-        return stored.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(*LEADERBOARD_COLUMNS)
+        return self.spark.read.parquet(self.path).select(*LEADERBOARD_COLUMNS)
 
     def current(self, with_revisions: bool = False) -> DataFrame:
         return current_rows(self.rows(), with_revisions)
 
-    def batch_ids(self) -> DataFrame:
-        return self.rows().select("batch_id").distinct()
-
 
 def jdbc_load_batch(rows: DataFrame, url: str, table: str, batch_id: int, properties: dict | None = None) -> bool:
     """Append one load to a JDBC table unless that ``batch_id`` is already stored.
@@ -119,8 +132,3 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str, value_col: str
     values.select(F.col(value_col).cast("binary").alias("value")).write.format("kafka").option(
         "kafka.bootstrap.servers", servers
     ).option("topic", topic).save()
-
-
-def with_label(rows: DataFrame, label: str) -> DataFrame:
-    """Rows with a leading ``label`` column, for printing several outputs to one console."""
-    return rows.select(F.lit(label).alias("label"), *rows.columns)

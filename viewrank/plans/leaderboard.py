@@ -57,18 +57,19 @@ def write_page_leaderboard(
 ) -> DataFrame:
     """Merge the hot pages ranking into the leaderboard as a new load batch.
 
-    The stored leaderboard is taken into a batch-partitioned table (by default
-    a new one under the session's checkpoint folder), the new rankings are
-    loaded under one new batch id, and the table's current rows are returned:
-    one per window. Loading the same batch id again replaces that batch, so a
-    replay leaves the table as it was.
+    ``table_dir`` holds the target table; a new one (by default under the
+    session's checkpoint folder) first takes over the stored leaderboard. The new
+    rankings are loaded under ``batch_id``, by default one more than every id in
+    the target. A batch id that the target already holds is not loaded again, so
+    a repeated load leaves the table as it was. Returns the table's current rows,
+    one per window.
     """
-    stored = read_table(spark, tables_dir, PAGE_LEADERBOARD)
     if table_dir is None:
         table_dir = f"{checkpoint_dir(spark).rstrip('/')}/leaderboard-{uuid.uuid4().hex}"
     table = LeaderboardTable(spark, table_dir)
-    table.load(stored)
-    bid = next_batch_id(stored) if batch_id is None else batch_id
-    new_rows = board_ops.stamp_batch(leaderboard_wide(pages.hot_pages(spark, tables_dir), "url", pages.TOP_N), bid)
-    table.load(new_rows)
+    if not table.exists():
+        table.seed(read_table(spark, tables_dir, PAGE_LEADERBOARD))
+    bid = next_batch_id(table.rows()) if batch_id is None else batch_id
+    if table.rows().where(F.col("batch_id") == bid).isEmpty():
+        table.load(board_ops.stamp_batch(leaderboard_wide(pages.hot_pages(spark, tables_dir), "url", pages.TOP_N), bid))
     return table.current()

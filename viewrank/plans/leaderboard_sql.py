@@ -18,7 +18,7 @@ best AS (
 SELECT window_end, r.url_1, r.views_1, r.url_2, r.views_2, r.url_3, r.views_3, r.loaded_at, r.batch_id, revisions
 FROM best"""
 
-# Report lines 3 .. n-1 of the text split at newlines (CR LF read as LF).
+# Report lines from the third on, of the text split at newlines (CR LF read as LF).
 _REPORT_LINES = """
 split AS (
   SELECT report_id, emitted_at, string_split(replace(report, chr(13) || chr(10), chr(10)), chr(10)) AS l
@@ -27,7 +27,7 @@ split AS (
 framed AS (
   SELECT report_id, emitted_at,
          regexp_extract(l[2], '^窗口结束时间：([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9])$', 1) AS we,
-         l[3:len(l) - 1] AS body
+         l[3:len(l)] AS body
   FROM split
 ),
 valid AS (

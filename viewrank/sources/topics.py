@@ -103,20 +103,31 @@ def records_with_offset(records: DataFrame) -> DataFrame:
 def json_with_position(records: DataFrame) -> DataFrame:
     """JSON-object payloads with the record's ``partition`` and ``offset`` added.
 
-    Payloads that are not one valid JSON object give no row; existing members
-    named ``partition`` or ``offset`` are replaced.
+    Payloads that are not one valid JSON object give no row. The two members
+    are put before the closing brace, so the others keep their text, whatever
+    their precision; only where a payload already has a member of either name
+    is the object written anew without it.
     """
-    parsed = F.try_parse_json(decoded_line(F.col("value")))
-    as_map = F.expr("try_variant_get(v, '$', 'map<string,variant>')")
-    obj = records.select(*POSITION, parsed.alias("v")).where(
-        F.col("v").isNotNull() & (F.schema_of_variant(F.col("v")).startswith("OBJECT"))
+    # Inside an array, text before or after the object makes the whole invalid.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    as_map = F.expr("try_variant_get(listed, '$[0]', 'map<string,variant>')")
+    obj = records.select(*POSITION, decoded_line(F.col("value")).alias("line")).withColumn("listed", listed).where(
+        F.schema_of_variant("listed").startswith("ARRAY<OBJECT")
+        & F.expr("try_variant_get(listed, '$[1]', 'variant')").isNull()
+    )
+    names = F.json_object_keys("line")
+    body = F.regexp_replace("line", r"\}\s*\z", "")
+    added = F.concat(
+        F.when(F.size(names) > 0, F.lit(",")).otherwise(F.lit("")),
+        F.lit('"partition":'), F.col("partition").cast("string"), F.lit(',"offset":'), F.col("offset").cast("string"), F.lit("}"),
     )
     extra = F.create_map(
         F.lit("partition"), F.col("partition").cast("variant"),
         F.lit("offset"), F.col("offset").cast("variant"),
     )
     kept = F.map_filter(as_map, lambda k, _: ~k.isin("partition", "offset"))
-    return obj.select(*POSITION, F.to_json(F.map_concat(kept, extra)).alias("json"))
+    taken = F.arrays_overlap(names, F.array(F.lit("partition"), F.lit("offset")))
+    return obj.select(*POSITION, F.when(taken, F.to_json(F.map_concat(kept, extra))).otherwise(F.concat(body, added)).alias("json"))
 
 
 def records_from_offsets(records: DataFrame, start: str | Mapping[int, int] = "earliest") -> DataFrame:

@@ -163,8 +163,11 @@ class HotPagesStream:
         )
         previous = read_batch(self.spark, self._path("top"), batch_id - 1, TOP_SCHEMA) if batch_id > 0 else None
         merged = updates
-        if previous is not None and m_before is not None:
-            still_open = previous.where(_end_second() + CLOSES_AFTER > F.lit(m_before))
+        if previous is not None:
+            # Spark drops rows by the event time known one micro-batch before the
+            # last, so until then a window can still change and needs its ranking.
+            m_dropping = self._progress("progress", batch_id - 1)
+            still_open = previous if m_dropping is None else previous.where(_end_second() + CLOSES_AFTER > F.lit(m_dropping))
             merged = still_open.select("window_end", "url", "view_count").unionByName(updates)
         current = merged.groupBy("window_end", "url").agg(F.max("view_count").alias("view_count"))
         ranked = ranked_rows(top_n(current, "url", self.n), "url")
