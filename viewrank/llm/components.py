@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from viewrank.llm.tokenfiles import shared_path
 
 
+# Edges that one task writes.
+TASK_EDGES = 500_000
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written to the shared folder and read again, so that no lost executor recomputes them."""
     path = shared_path(df.sparkSession, name)
@@ -22,7 +26,7 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     near = edges.join(least, "a")
     if both_ways:
-        return near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        return near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
     linked = near.select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(least.select("a", F.col("m").alias("b")))
     return linked.where("a != b").distinct()
 
@@ -43,6 +47,7 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        now = stored(_star(_star(now, True), False), "edges")
+        # Rounds never add edges, so the last count tells how many tasks are enough.
+        now = stored(_star(_star(now, True), False).coalesce(-(-state[0] // TASK_EDGES)), "edges")
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)

@@ -192,7 +192,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, ra
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     shown = docs.select("text").mapInArrow(show, "part long, keys binary, ids binary, counts binary, links binary")
-    return shown.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
+    return shown.groupBy("part").applyInArrow(meet, "a long, b long")
 
 
 def _cells(members: DataFrame) -> DataFrame:
