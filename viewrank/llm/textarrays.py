@@ -130,9 +130,3 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[first[1:]] - total[first[:-1]]
-
-
-def with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
-    """The batch with columns added, or replaced where the name is taken."""
-    data = dict(zip(batch.schema.names, batch.columns)) | {k: pa.array(v) if not isinstance(v, pa.Array) else v for k, v in columns.items()}
-    return pa.RecordBatch.from_arrays(list(data.values()), names=list(data))
