@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import types as T
 
 from viewrank.operators.arrival import with_prior_max
+from viewrank.operators.ordered import ordered_parts
+from viewrank.operators.ranking import rank_all, rank_in_window
 from viewrank.operators.windows import window_counts
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -51,12 +53,20 @@ def _brute_prior(rows):
     return out
 
 
-@pytest.mark.parametrize("max_rows", [0, 2, 1_000_000])
+@pytest.fixture
+def many_parts(spark):
+    """Keep small parts apart, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("one_time", [False, True])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_prior_max_matches_brute_force(spark, seed, max_rows):
-    rows = _rows(seed)
+def test_prior_max_matches_brute_force(spark, many_parts, seed, one_time):
+    rows = [(r[0], r[1], EPOCH, *r[3:]) if one_time else r for r in _rows(seed)]
     df = spark.createDataFrame(rows, ROW)
-    got = with_prior_max(df, "event_time", max_rows_per_second=max_rows, block=4).collect()
+    got = with_prior_max(df, "event_time").collect()
     assert len(got) == len(rows)
     want = _brute_prior(rows)
     for r in got:
@@ -68,6 +78,21 @@ def test_prior_max_matches_brute_force(spark, seed, max_rows):
         assert seen == expected or (seen == r["event_time"] and (expected is None or expected < seen)), r
 
 
+def test_records_of_one_time_spread_over_parts(spark, many_parts):
+    rows = [(r[0], r[1], EPOCH, *r[3:]) for r in _rows(3)]
+    parts = ordered_parts(spark.createDataFrame(rows, ROW), "timestamp", "partition", "offset")
+    assert parts.select("_part").distinct().count() > 4
+
+
+def test_every_key_of_one_large_window_is_ranked(spark, many_parts):
+    rng = random.Random(4)
+    counts = [(EPOCH + dt.timedelta(seconds=5 * (i % 50 == 0)), f"/{i}", rng.randrange(9)) for i in range(600)]
+    df = spark.createDataFrame(counts, "window_end timestamp, url string, view_count long")
+    got = {(r["window_end"], r["url"]): r["rank"] for r in rank_all(df, "url").collect()}
+    want = {(r["window_end"], r["url"]): r["rank"] for r in rank_in_window(df, "url").collect()}
+    assert len(got) == 600 and got == want
+
+
 def _brute_counts(rows, size, slide):
     counts = Counter()
     for r in rows:

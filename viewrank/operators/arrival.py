@@ -2,21 +2,9 @@
 
 Streaming jobs judge lateness by ``M``: the largest event time among the
 rows that arrived before a row, in the topic's arrival order ``(timestamp,
-partition, offset)``. A window ordered over the whole table would pull every
-row into one task, so this is a parallel prefix scan over buckets of the
-arrival key:
-
-* a table with one row per second of record time (its maximum and row
-  count) is scanned per hour, after a scan of the one-row-per-hour table,
-  giving each second the maximum of every earlier second;
-* the rows of a second are scanned in arrival order by a window partitioned
-  by that second, which adds the maximum of earlier rows in the same second.
-
-A second with more than ``max_rows_per_second`` rows (a burst or a replayed
-backfill) is not scanned in one task: its rows are bucketed further by exact
-timestamp, then by partition and block of ``block`` offsets, and each level
-takes the maximum of the earlier buckets in its parent bucket, so every
-window partition stays bounded by the fan-out of its level.
+partition, offset)``. The rows are dealt to parts in that order; a row's
+``M`` is the larger of the maximum over all earlier parts and the maximum of
+the earlier rows in its own part.
 """
 
 from __future__ import annotations
@@ -24,50 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Nested buckets within a heavy second: exact timestamp, then partition and
-# offset block. Row order within the finest bucket is by offset.
-_HEAVY_LEVELS = [["_s"], ["_s", "_u"], ["_s", "_u", "partition", "_b"]]
-
-
-def _exclusive_max(value: str, parent: list[str], order: list[str]):
-    w = Window.orderBy(*order) if not parent else Window.partitionBy(*parent).orderBy(*order)
-    return F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1))
-
+from viewrank.operators.ordered import PART, ordered_parts
 
-def _second_prior(keyed: DataFrame, value: str) -> DataFrame:
-    """Per record second: its row count ``_n`` and ``_before``, the max over all earlier seconds."""
-    seconds = keyed.groupBy("_h", "_s").agg(F.max(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
-    hours = seconds.groupBy("_h").agg(F.max("_m").alias("_m"))
-    hour_before = hours.select("_h", _exclusive_max("_m", [], ["_h"]).alias("_hb"))
-    within_hour = seconds.select("_h", "_s", "_n", _exclusive_max("_m", ["_h"], ["_s"]).alias("_wb"))
-    return within_hour.join(hour_before, "_h").select("_s", "_n", F.greatest("_hb", "_wb").alias("_before"))
 
-
-def _heavy_prior(rows: DataFrame, value: str, out: str) -> DataFrame:
-    """Prefix max for the rows of heavy seconds, which carry the seconds' ``_before``."""
-    finest = _HEAVY_LEVELS[-1]
-    tables = {len(_HEAVY_LEVELS) - 1: rows.groupBy(*finest).agg(F.max(value).alias("_m"))}
-    for i in range(len(_HEAVY_LEVELS) - 2, -1, -1):
-        tables[i] = tables[i + 1].groupBy(*_HEAVY_LEVELS[i]).agg(F.max("_m").alias("_m"))
-    before = rows.select("_s", "_before").distinct()
-    for i in range(1, len(_HEAVY_LEVELS)):
-        parent, keys = _HEAVY_LEVELS[i - 1], _HEAVY_LEVELS[i]
-        order = [k for k in keys if k not in parent]
-        level = tables[i].select(*keys, _exclusive_max("_m", parent, order).alias("_within"))
-        before = level.join(before, parent).select(*keys, F.greatest("_before", "_within").alias("_before"))
-    row_w = Window.partitionBy(*finest).orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    scanned = rows.drop("_before").withColumn("_within", F.max(value).over(row_w))
-    return scanned.join(before, finest).withColumn(out, F.greatest("_before", "_within"))
-
-
-def with_prior_max(
-    rows: DataFrame,
-    value: str,
-    out: str = "prior_max",
-    arrival_time: str = "timestamp",
-    block: int = 1024,
-    max_rows_per_second: int = 1_000_000,
-) -> DataFrame:
+def with_prior_max(rows: DataFrame, value: str, out: str = "prior_max", arrival_time: str = "timestamp") -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly earlier in arrival order.
 
     Arrival order is ``(arrival_time, partition, offset)``. The first row gets
@@ -76,23 +24,11 @@ def with_prior_max(
     rules compare with window ends after the row's own event time, so no
     rule's outcome depends on it.
     """
-    us = F.unix_micros(F.col(arrival_time))
-    keyed = (
-        rows.withColumn("_u", us)
-        .withColumn("_s", F.floor(F.col("_u") / F.lit(1_000_000)))
-        .withColumn("_h", F.floor(F.col("_u") / F.lit(3_600_000_000)))
-    )
-    placed = keyed.join(_second_prior(keyed, value), "_s")
-    columns = rows.columns + [out]
-
-    light = placed.where(F.col("_n") <= max_rows_per_second)
-    light_w = (
-        Window.partitionBy("_s")
-        .orderBy(arrival_time, "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    light = light.withColumn(out, F.greatest("_before", F.max(value).over(light_w))).select(*columns)
-
-    heavy = placed.where(F.col("_n") > max_rows_per_second).withColumn("_b", F.floor(F.col("offset") / F.lit(block)))
-    heavy = _heavy_prior(heavy, value, out).select(*columns)
-    return light.unionByName(heavy)
+    order = [arrival_time, "partition", "offset"]
+    placed = ordered_parts(rows, *order)
+    earlier_parts = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(PART).agg(F.max(value).alias("_max"))
+    parts = parts.select(PART, F.max("_max").over(earlier_parts).alias("_before"))
+    earlier_rows = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = placed.withColumn("_within", F.max(value).over(earlier_rows)).join(parts, PART, "left")
+    return scanned.select(*rows.columns, F.greatest("_before", "_within").alias(out))

@@ -3,7 +3,8 @@
 Ranks are ``row_number`` over the window end, ordered by count descending and
 key ascending, so ties get distinct numbers decided by the key. With a rank
 limit Spark plans a ``WindowGroupLimit`` before the shuffle, so at most N
-rows per window leave each task.
+rows per window leave each task. Ranking every key of a window has no such
+limit, so ``rank_all`` spreads a window over several tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrank.operators.ordered import PART, ordered_parts
+
 RANKED_COLUMNS = ["window_end", "rank", "view_count"]
 
 
@@ -21,6 +24,21 @@ def rank_in_window(counts: DataFrame, key: str, window_col: str = "window_end",
     return counts.withColumn("rank", F.row_number().over(w))
 
 
+def rank_all(counts: DataFrame, key: str) -> DataFrame:
+    """The ranks of ``rank_in_window`` for every key, however many one window holds.
+
+    Rows are dealt to parts in rank order and numbered within each part; the
+    window's rows in earlier parts are added.
+    """
+    placed = ordered_parts(counts, "window_end", F.desc("view_count"), key)
+    sizes = placed.groupBy("window_end", PART).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("window_end").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("window_end", PART, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("window_end", PART).orderBy(F.desc("view_count"), key)
+    numbered = placed.withColumn("_number", F.row_number().over(within)).join(before, ["window_end", PART])
+    return numbered.select(*counts.columns, (F.col("_number") + F.col("_before")).alias("rank"))
+
+
 def top_n(counts: DataFrame, key: str, n: int, window_col: str = "window_end", by: list[str] | None = None) -> DataFrame:
     """The first ``n`` ranks of each window (fewer if the window has fewer keys)."""
     if n < 1:

@@ -15,7 +15,7 @@ from viewrank.functions.reports import item_reports
 from viewrank.operators import ingest
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.lateness import M, counts_after_close, windows_missed
-from viewrank.operators.ranking import rank_in_window, ranked_rows, top_n
+from viewrank.operators.ranking import rank_all, ranked_rows, top_n
 from viewrank.operators.windows import event_windows, window_counts
 from viewrank.plans.tables import behavior_records, parsed_behavior
 from viewrank.sources.topics import POSITION
@@ -56,7 +56,7 @@ def item_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_rank_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item ranked within each window (no rank limit)."""
-    return ranked_rows(rank_in_window(item_view_counts(spark, tables_dir), "item_id"), "item_id")
+    return ranked_rows(rank_all(item_view_counts(spark, tables_dir), "item_id"), "item_id")
 
 
 def hot_items_from(behavior: DataFrame, n: int = TOP_N) -> DataFrame:

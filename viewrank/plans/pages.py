@@ -25,7 +25,7 @@ from viewrank.operators.lateness import (
     windows_missed,
 )
 from viewrank.operators.ranking import leaderboard_wide as wide_rows
-from viewrank.operators.ranking import rank_in_window, ranked_rows, top_n
+from viewrank.operators.ranking import rank_all, ranked_rows, top_n
 from viewrank.operators.windows import event_windows, window_counts
 from viewrank.plans.tables import access_records, parsed_access, parsed_behavior
 from viewrank.sources.topics import POSITION
@@ -74,7 +74,7 @@ def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_rank_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every URL ranked within each window (no rank limit)."""
-    return ranked_rows(rank_in_window(page_view_counts(spark, tables_dir), "url"), "url")
+    return ranked_rows(rank_all(page_view_counts(spark, tables_dir), "url"), "url")
 
 
 def top_pages(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
@@ -149,8 +149,8 @@ def first_page_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows counted then are those that arrived while the largest event time
     seen was still below that point, i.e. with ``M < E + 2 s``.
     """
-    parsed = parsed_access(spark, tables_dir)
-    rows = ingest.filter_get_requests(with_prior_max(parsed, "event_time", M))
+    parsed = with_prior_max(parsed_access(spark, tables_dir), "event_time", M)
+    rows = ingest.filter_get_requests(parsed)
     first_end = ceil_to(epoch_seconds(F.col(M)) - (RANKS_AFTER - 1), SLIDE)
     counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end)
     # Only windows whose ranking point was reached by some row are published.
