@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from viewrank.llm import similarity
 from viewrank.llm.components import components
@@ -76,9 +77,10 @@ def test_repeated_rows_and_empty_table(spark):
     assert similarity.similar_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_edges", [20, 500_000])
+def test_components_of_chains_and_stars(spark, task_edges):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300)]
-    found = {r.node: r.component for r in components(spark, spark.createDataFrame(edges, "x long, y long")).collect()}
+    found = {r.node: r.component for r in components(spark, spark.createDataFrame(edges, "x long, y long"), task_edges).collect()}
     assert found == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)} | {300: 300, 301: 300}
 
 
