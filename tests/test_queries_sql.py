@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from viewrank.plans import items, items_sql, leaderboard, leaderboard_sql, pages, pages_sql, topics, topics_sql
+from viewrank.plans import traffic, traffic_sql, visits, visits_sql
 
 CASES = [
     ("ingest_behavior", items.ingest_behavior, items_sql.INGEST_BEHAVIOR_SQL),
@@ -50,6 +51,13 @@ CASES = [
     ("records_after_commits", topics.records_after_commits, topics_sql.RECORDS_AFTER_COMMITS_SQL),
     ("current_leaderboard", leaderboard.current_leaderboard, leaderboard_sql.CURRENT_LEADERBOARD_SQL),
     ("reports_to_rows", leaderboard.reports_to_rows, leaderboard_sql.REPORTS_TO_ROWS_SQL),
+    ("late_item_events", items.late_item_events, items_sql.LATE_ITEM_EVENTS_SQL),
+    ("ranking_stability", pages.ranking_stability, pages_sql.RANKING_STABILITY_SQL),
+    ("duplicate_records", topics.duplicate_records, topics_sql.DUPLICATE_RECORDS_SQL),
+    ("user_visits", visits.user_visits, visits_sql.USER_VISITS_SQL),
+    ("purchase_funnel", visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    ("site_traffic", traffic.site_traffic, traffic_sql.SITE_TRAFFIC_SQL),
+    ("crawler_share", traffic.crawler_share, traffic_sql.CRAWLER_SHARE_SQL),
 ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.reports import item_reports
 from viewrank.operators import ingest
 from viewrank.operators.arrival import with_prior_max
-from viewrank.operators.lateness import M, counts_after_close, windows_missed
+from viewrank.operators.lateness import M, counts_after_close, too_late, windows_missed
 from viewrank.operators.ranking import rank_all, ranked_rows, top_n
 from viewrank.operators.windows import event_windows, window_counts
 from viewrank.plans.tables import behavior_records, parsed_behavior
@@ -100,3 +100,9 @@ def item_lateness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _page_views_with_prior_max(spark, tables_dir)
     audited = rows.select(*POSITION, "item_id", "event_time", windows_missed(SIZE, SLIDE, CLOSES_AFTER).alias("windows_missed"))
     return audited.where(F.col("windows_missed") >= 1)
+
+
+def late_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page-view rows too late for every one of their windows: what the live job loses entirely."""
+    rows = _page_views_with_prior_max(spark, tables_dir)
+    return rows.where(too_late(SIZE, SLIDE, CLOSES_AFTER)).select(*ingest.BEHAVIOR_COLUMNS)

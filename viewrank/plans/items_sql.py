@@ -98,7 +98,10 @@ ITEM_COUNTS_AFTER_DROP_SQL = f"""WITH {BEHAVIOR_CTE}
 SELECT item_id, to_timestamp(e) AS window_end, count(*) AS view_count
 FROM pv_windows WHERE m IS NULL OR m < e GROUP BY item_id, e"""
 
-ITEM_LATENESS_AUDIT_SQL = f"""WITH {BEHAVIOR_CTE}
+LATE_ITEM_EVENTS_SQL = f"""WITH {BEHAVIOR_CTE}
+SELECT topic, "partition", "offset", user_id, item_id, category_id, behavior, event_time FROM pv WHERE m >= p + 3600"""
+
+ITEM_LATENESS_AUDIT_SQL =f"""WITH {BEHAVIOR_CTE}
 SELECT topic, "partition", "offset", item_id, event_time,
        CAST(count(*) FILTER (WHERE m >= e) AS INTEGER) AS windows_missed
 FROM pv_windows GROUP BY topic, "partition", "offset", item_id, event_time

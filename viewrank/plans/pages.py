@@ -142,6 +142,16 @@ def page_window_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _first_rankings(parsed: DataFrame) -> DataFrame:
+    rows = ingest.filter_get_requests(parsed)
+    first_end = ceil_to(epoch_seconds(F.col(M)) - (RANKS_AFTER - 1), SLIDE)
+    counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end)
+    # Only windows whose ranking point was reached by some row are published.
+    horizon = parsed.select(F.max("event_time")).scalar()
+    published = counts.where(F.unix_seconds(F.col("window_end")) + RANKS_AFTER <= F.unix_seconds(horizon))
+    return ranked_rows(top_n(published, "url", TOP_N), "url")
+
+
 def first_page_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's top 3 as first published, before late rows revised it.
 
@@ -149,14 +159,20 @@ def first_page_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows counted then are those that arrived while the largest event time
     seen was still below that point, i.e. with ``M < E + 2 s``.
     """
+    return _first_rankings(with_prior_max(parsed_access(spark, tables_dir), "event_time", M))
+
+
+def ranking_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published window, which of its three ranks hold another URL in the last ranking than in the first."""
     parsed = with_prior_max(parsed_access(spark, tables_dir), "event_time", M)
-    rows = ingest.filter_get_requests(parsed)
-    first_end = ceil_to(epoch_seconds(F.col(M)) - (RANKS_AFTER - 1), SLIDE)
-    counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end)
-    # Only windows whose ranking point was reached by some row are published.
-    horizon = parsed.select(F.max("event_time")).scalar()
-    published = counts.where(F.unix_seconds(F.col("window_end")) + RANKS_AFTER <= F.unix_seconds(horizon))
-    return ranked_rows(top_n(published, "url", TOP_N), "url")
+    final = counts_after_close(ingest.filter_get_requests(parsed), "url", SIZE, SLIDE, CLOSES_AFTER)
+    first = wide_rows(_first_rankings(parsed), "url", TOP_N).alias("first")
+    last = wide_rows(top_n(final, "url", TOP_N), "url", TOP_N).alias("last")
+    ranks = range(1, TOP_N + 1)
+    moved = [(~F.col(f"first.url_{i}").eqNullSafe(F.col(f"last.url_{i}"))).alias(f"rank_{i}_moved") for i in ranks]
+    compared = first.join(last, "window_end", "left").select("window_end", *moved)
+    changed = F.greatest(*[f"rank_{i}_moved" for i in ranks])
+    return compared.select("window_end", changed.alias("changed"), *[f"rank_{i}_moved" for i in ranks])
 
 
 def leaderboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,7 +134,22 @@ ranked AS (
 )
 SELECT to_timestamp(e) AS window_end, CAST(rank AS INTEGER) AS rank, url, view_count FROM ranked WHERE rank <= 3"""
 
-WINDOWED_TOP_N_SQL = f"""WITH {BEHAVIOR_CTE},
+RANKING_STABILITY_SQL = f"""
+WITH first_urls AS ({FIRST_PAGE_RANKINGS_SQL}), last_urls AS ({HOT_PAGES_SQL}),
+places AS (SELECT DISTINCT window_end, r AS rank FROM first_urls, range(1, 4) g(r)),
+moves AS (
+  SELECT p.window_end, p.rank, f.url IS DISTINCT FROM l.url AS moved
+  FROM places p
+  LEFT JOIN first_urls f ON f.window_end = p.window_end AND f.rank = p.rank
+  LEFT JOIN last_urls l ON l.window_end = p.window_end AND l.rank = p.rank
+)
+SELECT window_end, bool_or(moved) AS changed,
+  bool_or(moved) FILTER (WHERE rank = 1) AS rank_1_moved,
+  bool_or(moved) FILTER (WHERE rank = 2) AS rank_2_moved,
+  bool_or(moved) FILTER (WHERE rank = 3) AS rank_3_moved
+FROM moves GROUP BY window_end"""
+
+WINDOWED_TOP_N_SQL =f"""WITH {BEHAVIOR_CTE},
 counts AS (SELECT item_id, e, count(*) AS view_count FROM pv_windows GROUP BY item_id, e),
 ranked AS (
   SELECT e, item_id, view_count, row_number() OVER (PARTITION BY e ORDER BY view_count DESC, item_id) AS rank

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.operators import offsets, sinks
+from viewrank.operators import copies, offsets, sinks
 from viewrank.plans.tables import (
     CONSUMER_COMMITS,
     access_records,
@@ -93,6 +93,12 @@ def records_after_commits(
     return offsets.records_after_commits(both, commits, group_id, topic)
 
 
+def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of both topics stored again at a later offset, as producer retries leave them."""
+    both = behavior_records(spark, tables_dir).unionByName(access_records(spark, tables_dir))
+    return copies.duplicate_records(both)
+
+
 def access_log_file_lines(spark: SparkSession, log_path: str) -> DataFrame:
     """An access log kept as a plain text file (or folder of files), one row per line."""
     return topics.text_lines(spark, log_path)

@@ -56,5 +56,18 @@ mine AS (SELECT * FROM last WHERE group_id = 'hot-items-job' AND topic = 'shop.b
 SELECT r.* FROM behavior_records r LEFT JOIN mine m USING ("partition")
 WHERE r.topic = 'shop.behavior' AND (m.last_offset IS NULL OR r."offset" >= m.last_offset)"""
 
-BACKFILL_TOPIC_SQL = """
+DUPLICATE_RECORDS_SQL = """
+WITH records AS (
+  SELECT topic, "partition", "offset", key, value FROM behavior_records
+  UNION ALL SELECT topic, "partition", "offset", key, value FROM access_records
+),
+found AS (
+  SELECT topic, "partition", "offset",
+         lag("offset") OVER (PARTITION BY topic, "partition", key, value ORDER BY "offset") AS previous_offset
+  FROM records WHERE octet_length(value) > 0
+)
+SELECT topic, "partition", "offset", previous_offset, "offset" - previous_offset AS offset_gap
+FROM found WHERE previous_offset IS NOT NULL"""
+
+BACKFILL_TOPIC_SQL ="""
 SELECT CAST(NULL AS BLOB) AS key, value FROM behavior_records WHERE value IS NOT NULL"""
