@@ -28,7 +28,7 @@ FREQUENT_TOKENS = 1 << 16
 FREQUENT_IN_CHUNK = 3
 # Documents in a group of the matrix, and tokens that a task compares at once.
 GROUP = 16
-CELL_TOKENS = 3_000_000
+CELL_TOKENS = 1_500_000
 
 # Tokens in a slot of the largest sets of a size class; sizes double from class to class.
 SLOT_TOKENS = 5
