@@ -105,9 +105,20 @@ def _sort_fully(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             ], names=["seed", "reads", "n", "before", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
+        # Rows come in the order of their seeds; the last seed of a batch may go on in the next one.
+        held = []
+        for batch in batches:
+            seeds = batch.column(0).to_numpy()
+            last = int(np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))[-1]) if len(seeds) else 0
+            if last:
+                yield sort_seeds([*held, batch.slice(0, last)])
+                held = []
+            if len(seeds):
+                held.append(batch.slice(last))
+        if held:
+            yield sort_seeds(held)
+
+    def sort_seeds(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
         t = Texts(table.column("bytes").to_pylist())
         prefix, before, count = t.prefix_hashes(), table.column("before").to_numpy(), table.column("n").to_numpy()
@@ -125,10 +136,10 @@ def _sort_fully(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         found = np.flatnonzero(np.add.reduceat(again.astype(np.int64), first) > 0)
         bits = [np.packbits(again[first[i] : first[i] + sizes[i]]).tobytes() for i in found.tolist()]
         seed, reads = (pa.array(table.column(c).to_numpy()[found]) for c in ("seed", "reads"))
-        yield pa.RecordBatch.from_arrays([seed, reads, pa.array(bits, pa.binary())], names=["seed", "reads", "again"])
+        return pa.RecordBatch.from_arrays([seed, reads, pa.array(bits, pa.binary())], names=["seed", "reads", "again"])
 
     joined = texts.join(wanted, "key").mapInArrow(read, "seed long, reads long, n long, before long, bytes binary")
-    return joined.repartition("seed").mapInArrow(sort, "seed long, reads long, again binary")
+    return joined.repartition("seed").sortWithinPartitions("seed").mapInArrow(sort, "seed long, reads long, again binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
