@@ -12,6 +12,13 @@ from viewrank.llm.wordtable import default_tokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
+# Bytes that a batch on its way to a Python task may hold, however long its texts are.
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` in their order, with the number of characters brought up to date."""
@@ -21,6 +28,7 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves too much."""
+    _bound_batches(spark)
     kept = quality.repetition_measures(docs.withColumn("__copy", F.col("text")), text="__copy", keep=docs.columns)
     return kept.where("kept").select(*docs.columns)
 
@@ -32,17 +40,20 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones, the one with the smallest doc_id."""
+    _bound_batches(spark)
     groups = similarity.similar_documents(spark, docs)
     return docs.join(groups.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop long passages that occur more than once in what is left."""
+    _bound_batches(spark)
     return _as_documents(repeats.remove_repeats(docs), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences."""
+    _bound_batches(spark)
     pieces = packing.token_pieces(docs, default_tokenizer("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)
     return packing.pack(spark, pieces, SEQUENCE_TOKENS)
 
