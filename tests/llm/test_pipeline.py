@@ -21,6 +21,13 @@ def test_site_lines(spark):
     assert found[92] == ("", 0) and found[93] == ("rare\nmenu ", 0)
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    rows = [(i, f"own {i}\nmenu", "a") for i in range(40)] + [(50 + i, "copied\ntext", "a") for i in range(20)]
+    found = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_boilerplate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i] == (f"own {i}", 1) for i in range(40))
+    assert all(found[50 + i] == ("copied\ntext", 0) for i in range(20))
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, rng.randrange(1, 400))) for i in range(300)] + [(900, None), (901, words(rng, 5000)), (5, "again")]

@@ -16,14 +16,17 @@ MIN_PAGES = 5
 def boilerplate_lines(docs: DataFrame, host: str, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the hashes of the lines on more than ``ratio`` of its pages.
 
-    A page counts once for each of its lines. Both counts are partly summed
-    before the shuffle, so a host with a third of all pages, or a line on all
-    of them, costs one row per task.
+    A page counts once for each of its lines, and pages of a host with the same
+    text count as one: copies of a text don't make its lines boilerplate. The
+    copies are taken out by the hash of their text, before any host or line is
+    counted, so a host with a third of all pages, or a line on all of them, is
+    spread over all tasks.
     """
-    pages = docs.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), "text")
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    lines = pages.select("host", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.trim("line") != "")
-    counts = lines.groupBy("host", F.xxhash64("line").alias("line")).agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages)
+    pages = docs.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), "text")
+    totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    lines = pages.select("host", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.trim("line") != "")
+    once = lines.select("host", F.xxhash64("line").alias("line"), "page").distinct()
+    counts = once.groupBy("host", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages)
     common = counts.join(totals, "host").where(F.col("with_line") > ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_list("line").alias("common_lines"))
 
@@ -40,7 +43,7 @@ def drop_boilerplate_lines(
     below its threshold and otherwise splits the pages of a large site.
 
     A null text stays null, pages without a host and blank lines stay as they
-    are, repeated rows count as pages of their own, and an empty table gives no
+    are, pages with equal texts count as one page, and an empty table gives no
     rows.
     """
     path = shared_path(spark, "common-lines")
