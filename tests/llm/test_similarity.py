@@ -55,21 +55,34 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in similarity.similar_documents(spark, docs).collect()} == want
 
 
-def test_linked_sets_have_an_equal_slot_that_counts():
+@pytest.mark.parametrize("percent", [50, 70, 75, 80, 85, 95])
+def test_linked_sets_have_an_equal_slot_that_counts(percent):
     rng = np.random.default_rng(6)
-    for n in [*range(1, 60), 150, 256, 300, 511, 512, 900, 3000]:
+    for n in [*range(1, 60), 150, 256, 300, 500, 511, 512, 900, 1023, 3000]:
         for _ in range(8):
             larger = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
             # The partner with as many differences as a link allows.
-            gone = max(g for g in range(n + 1) if 100 * (n - g) >= 85 * n)
+            gone = max(g for g in range(n + 1) if 100 * (n - g) >= percent * n)
             sets = [larger, np.sort(rng.permutation(larger)[gone:])]
             if len(sets[1]):
                 first = np.append(0, np.cumsum([len(s) for s in sets]))
                 common = rng.random(first[-1]) < rng.choice([0, 0.5, 1])
-                keys, owner, counts = similarity.set_slots(np.concatenate(sets), first, 85, common)
+                keys, owner, counts = similarity.set_slots(np.concatenate(sets), first, percent, common)
                 assert gone == 0 or np.intersect1d(keys[(owner == 0) & counts], keys[owner == 1]).size
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_sets_that_differ_in_exchanged_tokens_meet(percent):
+    rng = np.random.default_rng(7)
+    for n in (300, 500, 511, 1000, 2047):
+        tokens = np.unique(rng.integers(0, 2**63, 2 * n).astype(np.uint64))
+        rng.shuffle(tokens)
+        gone = max(g for g in range(n) if 100 * (n - g) >= percent * (n + g))
+        sets = [np.sort(tokens[:n]), np.sort(tokens[gone : n + gone])]
+        keys, owner, counts = similarity.set_slots(np.concatenate(sets), np.array([0, n, 2 * n]), percent, np.zeros(2 * n, bool))
+        assert np.intersect1d(keys[(owner == 0) & counts], keys[owner == 1]).size
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (6, "A b c d e"), (7, None)]
     found = similarity.similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"))

@@ -30,12 +30,13 @@ FREQUENT_IN_CHUNK = 3
 GROUP = 16
 CELL_TOKENS = 1_500_000
 
-# Tokens in a slot of the largest sets of a size class; sizes double from class to class.
-SLOT_TOKENS = 5
+# Slots for each token that the largest linked sets of a size class may differ in; sizes double from class to class.
+SLOT_SPARE = 1.25
 # Uncommon tokens that an equal slot should hold, if the set has enough such slots.
 SLOT_UNCOMMON = 3
-# Below this size, slots may by chance be too few, and single tokens stand in for them.
+# Below this size or percentage, slots may by chance be too few, and single tokens stand in for them.
 SMALL_SET = 256
+SURE_PERCENT = 75
 # Slots whose hashes one task compares.
 RANGE_SLOTS = 2_000_000
 
@@ -67,6 +68,11 @@ def _needed(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * size // 100)
 
 
+def _most_different(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens are at most in only one of two linked sets, the larger of which has this size."""
+    return 2 * size * (100 - percent) // (100 + percent)
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """Per document its set, and besides, tokens that are frequent in a part of the table."""
 
@@ -95,7 +101,7 @@ def set_slots(tokens: np.ndarray, first: np.ndarray, percent: int, common: np.nd
     be its larger partner.
     """
     sizes = np.diff(first)
-    most = 2 * sizes * (100 - percent) // (100 + percent)
+    most = _most_different(sizes, percent)
     level = np.frexp(np.maximum(sizes, 1).astype(float))[1] - 1
     partner_above = 100 * sizes >= percent * (2 << level)
     partners = 100 * sizes >= percent * (sizes + 1)  # smaller sets only link to equal ones
@@ -109,7 +115,7 @@ def set_slots(tokens: np.ndarray, first: np.ndarray, percent: int, common: np.nd
         uncommon = ~common[runs(first[:-1][chosen], n)]
         owner = np.repeat(chosen, n)
         cls = (level[chosen] + up).astype(np.int64)
-        slots = np.maximum((2 << cls) // SLOT_TOKENS, 2)
+        slots = np.maximum((SLOT_SPARE * _most_different(2 << cls, percent)).astype(np.int64), 2)
         slot = (token % np.repeat(slots, n).astype(np.uint64)).astype(np.int64)
         place = owner * (int(slots.max()) + 1) + slot
         order = np.argsort(place, kind="stable")
@@ -133,7 +139,7 @@ def set_slots(tokens: np.ndarray, first: np.ndarray, percent: int, common: np.nd
         if up:
             continue
         # Two linked sets share a token among the first few of each in any one order.
-        small = np.flatnonzero(partners & (sizes > 0) & (sizes < SMALL_SET))
+        small = np.flatnonzero(partners & (sizes > 0) & ((sizes < SMALL_SET) | (percent < SURE_PERCENT)))
         wanted = sizes[small] - _needed(sizes[small], percent) + 1
         keys.append(mix(tokens[runs(first[:-1][small], wanted)]))
         owners.append(np.repeat(small, wanted))
@@ -300,7 +306,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = SHINGLE,
     sets = profiles.where("token is null").select("doc_id", "n_shingles", "set_id")
 
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    families = components(spark, _meetings(docs, size, percent, frequent, total // (2 * RANGE_SLOTS) + 1))
+    # Sets show about three slots for each token they may differ in.
+    ranges = 3 * _most_different(total, percent) // RANGE_SLOTS + 1
+    families = components(spark, _meetings(docs, size, percent, frequent, ranges))
     one_each = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     members = stored(one_each.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id"), "members")
     linked = components(spark, _links(_cells(members), docs, size, percent))
