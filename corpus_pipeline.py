@@ -12,6 +12,10 @@ from viewrank.llm.wordtable import default_tokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
+# Documents are near copies if they share this percentage of their runs of so many words.
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+
 # Bytes that a batch on its way to a Python task may hold, however long its texts are.
 BATCH_BYTES = 4 << 20
 
@@ -41,7 +45,7 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones, the one with the smallest doc_id."""
     _bound_batches(spark)
-    groups = similarity.similar_documents(spark, docs)
+    groups = similarity.similar_documents(spark, docs, size=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
     return docs.join(groups.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -28,6 +28,15 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert all(found[50 + i] == ("copied\ntext", 0) for i in range(20))
 
 
+def test_near_copies_with_an_addition_are_dropped(spark):
+    rng = random.Random(4)
+    text = words(rng, 504)
+    # 500 runs of five words are shared, of 610 in both.
+    rows = [(1, text), (2, text + " " + words(rng, 110)), (3, words(rng, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in pipeline.drop_similar(spark, docs, "").collect()) == [1, 3]
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, rng.randrange(1, 400))) for i in range(300)] + [(900, None), (901, words(rng, 5000)), (5, "again")]
