@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+from viewrank.llm import repeats
 from viewrank.llm.repeats import remove_repeats
 from viewrank.llm.topk import top_k
 from pyspark.sql import functions as F
@@ -48,6 +49,26 @@ def test_removed_bytes_equal_a_plain_search(spark):
             assert found[i] == want, (seed, i, texts[i])
 
 
+def test_seeds_with_many_surroundings_are_dealt_to_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SEED_KINDS", 3)
+    for seed, length in ((1, 200), (3, 20)):
+        texts = made_up_texts(seed)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+        found = {r.doc_id: tuple(r[c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for r in remove_repeats(docs, length).collect()}
+        assert found == dict(enumerate(plain(texts, length)))
+
+
+def test_surroundings_arrive_once_for_all_copies(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts) for _ in range(1 + 30 * (i == 7))], "key long, text string").repartition(4)
+    first_runs = [(i, int(repeats.Suffixes([t.encode()], 200).at[0]), 1) for i, t in enumerate(texts)]
+    for kinds, most in ((2, 1), (5 * repeats.SEED_KINDS, 5)):
+        rows = spark.createDataFrame([(*r, kinds) for r in first_runs], "key long, place int, n long, kinds long")
+        dealt = Counter(r.reads for r in repeats._surroundings(rows, docs, 200).collect())
+        assert len(dealt) == 20 and max(dealt.values()) == most
+
+
 def test_remaining_text(spark):
     rng = random.Random(0)
     shared = "".join(rng.choices("abcdefgh ", k=250))

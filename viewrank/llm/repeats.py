@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from viewrank.llm.textarrays import Texts, chunks, hash_spans, mix, powers, runs
 
 LENGTH = 200
 SEED = 32
+# Different surroundings of one seed that a task compares; the suffixes of a seed with more are dealt to several.
+SEED_KINDS = 2000
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -80,46 +83,106 @@ def _seed_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(rows, "seed long, reads long, key long, place int")
 
 
-def _sort_fully(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Per kind of run that shares its seed but not all it reads: which of its suffixes are repeated.
+def _surroundings(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """What each kind of run reads, dealt to cells in which equal suffixes meet.
 
-    ``rows`` has one example of each kind, with how often it occurs.
+    ``rows`` has one example of each kind, how often it occurs, and how many
+    kinds share its seed. A seed with few kinds is a cell, and its runs travel
+    as bytes. The suffixes of other seeds are dealt to several cells by their
+    hashes, and travel as hashes with their places in the run.
     """
-    wanted = rows.groupBy("key").agg(F.collect_list(F.struct("place", "n")).alias("wanted"))
+    parts = F.ceil(F.col("kinds") / SEED_KINDS).cast("int").alias("parts")
+    wanted = rows.groupBy("key").agg(F.collect_list(F.struct("place", "n", parts)).alias("wanted"))
+    # Equal texts have the same runs, so one of them is read for all.
+    one_each = texts.groupBy("key").agg(F.first("text").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in chunks(batches, "text"):
             s = Suffixes(found, length)
             asked = batch.column(batch.schema.get_field_index("wanted"))
-            places, counts = asked.flatten().flatten()
+            places, counts, parts = (c.to_numpy() for c in asked.flatten().flatten())
             owner = np.repeat(np.arange(len(found)), asked.value_lengths().to_numpy())
-            place = s.texts.starts[owner] + places.to_numpy()
-            run = np.searchsorted(s.at, place)
-            data = s.texts.data.tobytes()
+            run = np.searchsorted(s.at, s.texts.starts[owner] + places)
+            few = parts == 1
+            data, whole = s.texts.data.tobytes(), run[few]
             yield pa.RecordBatch.from_arrays([
-                pa.array(s.seeds[run].view(np.int64)),
-                pa.array(s.reads[run].view(np.int64)),
-                counts,
-                pa.array((s.at - s.begin)[run]),
-                pa.array([data[a : b + length] for a, b in zip(s.begin[run].tolist(), s.end[run].tolist())], pa.binary()),
-            ], names=["seed", "reads", "n", "before", "bytes"])
+                pa.array(s.seeds[whole].view(np.int64)),
+                pa.array(s.seeds[whole].view(np.int64)),
+                pa.array(s.reads[whole].view(np.int64)),
+                pa.array(counts[few]),
+                pa.array((s.at - s.begin)[whole]),
+                pa.array([data[a : b + length] for a, b in zip(s.begin[whole].tolist(), s.end[whole].tolist())], pa.binary()),
+                pa.nulls(len(whole), pa.binary()),
+            ], names=names)
+            # One row for each run and each cell that some of its suffixes are dealt to.
+            many = run[~few]
+            sizes = s.end[many] - s.begin[many] + 1
+            hashes = _depth_hashes(s.prefix, runs(s.begin[many], sizes), length)
+            offsets = runs(np.zeros(len(many), np.int64), sizes).astype(np.int32)
+            holder = np.repeat(np.arange(len(many)), sizes)
+            cell = hashes % parts[~few][holder].astype(np.uint64)
+            order = np.lexsort((cell, holder))
+            cell, holder = cell[order], holder[order]
+            first = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (holder[1:] != holder[:-1]))) if len(cell) else order
+            bounds = np.append(first, len(cell)).tolist()
+            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            mine = many[holder[first]]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(mix(s.seeds[mine] + cell[first] + np.uint64(1)).view(np.int64)),
+                pa.array(s.seeds[mine].view(np.int64)),
+                pa.array(s.reads[mine].view(np.int64)),
+                pa.array(counts[~few][holder[first]]),
+                pa.nulls(len(first), pa.int64()),
+                cut(hashes[order]),
+                cut(offsets[order]),
+            ], names=names)
+
+    names = ["cell", "seed", "reads", "n", "before", "bytes", "offsets"]
+    return one_each.join(wanted, "key").mapInArrow(read, "cell long, seed long, reads long, n long, before long, bytes binary, offsets binary")
+
+
+def _sort_fully(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Per kind of run that shares its seed but not all it reads: which of its suffixes are repeated.
+
+    A kind whose suffixes are dealt to several cells may have a row for each.
+    """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come in the order of their seeds; the last seed of a batch may go on in the next one.
+        # Rows come in the order of their cells; the last cell of a batch may go on in the next one.
         held = []
         for batch in batches:
-            seeds = batch.column(0).to_numpy()
-            last = int(np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))[-1]) if len(seeds) else 0
+            cells = batch.column(0).to_numpy()
+            last = int(np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))[-1]) if len(cells) else 0
             if last:
-                yield sort_seeds([*held, batch.slice(0, last)])
+                yield from sort_cells([*held, batch.slice(0, last)])
                 held = []
-            if len(seeds):
+            if len(cells):
                 held.append(batch.slice(last))
         if held:
-            yield sort_seeds(held)
-
-    def sort_seeds(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
+            yield from sort_cells(held)
+
+    def sort_cells(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        whole = table.column("offsets").is_null()
+        for part, sort_part in ((table.filter(whole), sort_runs), (table.filter(pc.invert(whole)), sort_hashes)):
+            if part.num_rows:
+                yield sort_part(part.combine_chunks())
+
+    def sort_hashes(table: pa.Table) -> pa.RecordBatch:
+        hashes, offsets = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("bytes", np.uint64), ("offsets", np.int32)))
+        sizes = pc.binary_length(table.column("bytes")).to_numpy() // 8
+        _, kind = np.unique(hashes, return_inverse=True)
+        again = np.bincount(kind, weights=np.repeat(table.column("n").to_numpy(), sizes))[kind] > 1
+        first = np.cumsum(sizes) - sizes
+        found = np.flatnonzero(np.add.reduceat(again.astype(np.int64), first) > 0)
+        bits = []
+        for a, b in zip(first[found].tolist(), (first + sizes)[found].tolist()):
+            marks = np.zeros(offsets[b - 1] + 1, bool)
+            marks[offsets[a:b][again[a:b]]] = True
+            bits.append(np.packbits(marks).tobytes())
+        return verdicts(table, found, bits)
+
+    def sort_runs(table: pa.Table) -> pa.RecordBatch:
         t = Texts(table.column("bytes").to_pylist())
         prefix, before, count = t.prefix_hashes(), table.column("before").to_numpy(), table.column("n").to_numpy()
         sizes = t.lengths - length + 1
@@ -135,11 +198,14 @@ def _sort_fully(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                 again[first[mine] + offset] = np.bincount(kind, weights=count[mine])[kind] > 1
         found = np.flatnonzero(np.add.reduceat(again.astype(np.int64), first) > 0)
         bits = [np.packbits(again[first[i] : first[i] + sizes[i]]).tobytes() for i in found.tolist()]
+        return verdicts(table, found, bits)
+
+    def verdicts(table: pa.Table, found: np.ndarray, bits: list[bytes]) -> pa.RecordBatch:
         seed, reads = (pa.array(table.column(c).to_numpy()[found]) for c in ("seed", "reads"))
         return pa.RecordBatch.from_arrays([seed, reads, pa.array(bits, pa.binary())], names=["seed", "reads", "again"])
 
-    joined = texts.join(wanted, "key").mapInArrow(read, "seed long, reads long, n long, before long, bytes binary")
-    return joined.repartition("seed").sortWithinPartitions("seed").mapInArrow(sort, "seed long, reads long, again binary")
+    dealt = _surroundings(rows, texts, length)
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(sort, "seed long, reads long, again binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -151,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds = seeds.groupBy("seed", "reads").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("example"))
     met = kinds.groupBy("seed").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
     known = stored(kinds.join(met, "seed"), "repeats")
-    sorted_fully = _sort_fully(known.where("kinds > 1").select("seed", "reads", "n", "example.*"), docs.select("key", "text"), length)
+    sorted_fully = _sort_fully(known.where("kinds > 1").select("seed", "reads", "n", "kinds", "example.*"), docs.select("key", "text"), length)
     # Runs that read the same bytes elsewhere are repeated as a whole.
     verdict = known.where("n > 1").select("seed", "reads", F.lit(None).cast("binary").alias("again"))
     partly = sorted_fully.join(known.where("n = 1 and kinds > 1").select("seed", "reads"), ["seed", "reads"])
