@@ -1,17 +1,18 @@
-"""Passages that occur more than once, found by sorting suffixes to a fixed depth.
+"""Passages that occur more than once, found by grouping suffixes that begin alike.
 
 Two suffixes of the corpus that agree in their first ``length`` bytes are a
-repeated passage; how they compare further on does not matter. The suffixes
-are therefore sorted by digits, the most significant first, and only as deep as
-that, and a suffix leaves the sort as soon as it stands alone:
-
-* The first digit is the seed of a suffix: of the short byte strings in its
-  first ``length`` bytes, the one with the least hash. Equal suffixes have equal
-  seeds at equal distances, and hundreds of neighbouring suffixes share one, so
-  one row stands for all of them.
-* The second digit is everything that the suffixes of one seed read. Where it
-  is equal, all of them are repeated.
-* Only the rest is sorted suffix by suffix, by hashes of the full depth.
+repeated passage; how they compare further on does not matter. So suffixes are
+never put in the order of their bytes. They are grouped in steps, and a suffix
+leaves as soon as it stands alone:
+
+* First by seed: of the short byte strings in the first ``length`` bytes of a
+  suffix, the one with the least hash. Equal suffixes have equal seeds at equal
+  distances, and many neighbouring suffixes share one, so one row stands for
+  all of them.
+* Then by everything that the suffixes of one seed read. Where it is equal, all
+  of them are repeated.
+* Only the rest is compared suffix by suffix, by hashes of the first ``length``
+  bytes.
 """
 
 from __future__ import annotations
