@@ -22,17 +22,22 @@ def test_scores_equal_a_plain_model(spark, monkeypatch):
     training = [tokens(t) for i, t in texts.items() if i % 3]
     single = Counter(t for x in training for t in x)
     pair = Counter(p for x in training for p in zip(["<"] + x, x))
+    triple = Counter(p for x in training for p in zip(["<", "<"] + x, ["<"] + x, x))
     total, types = sum(single.values()), len(single)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, score string").repartition(3)
-    for block_bytes in (languagemodel.BLOCK_BYTES, 700):
+    for block_bytes, order in ((languagemodel.BLOCK_BYTES, {}), (700, {}), (700, {"order": 2})):
         monkeypatch.setattr(languagemodel, "BLOCK_BYTES", block_bytes)
-        rows = language_model_scores(docs, F.col("doc_id") % 3 == 0).collect()
+        rows = language_model_scores(docs, F.col("doc_id") % 3 == 0, **order).collect()
         assert {r.doc_id for r in rows} == set(texts)
         for r in rows:
             x = tokens(texts[r.doc_id])
             chances = [(single[t] + 1) / (total + types + 1) for t in x]
             states = [len(training) if s == "<" else single[s] for s in ["<"] + x[:-1]]
-            score = sum(math.log10((pair[p] + FAILURE_WEIGHT * c) / (s + FAILURE_WEIGHT)) for p, c, s in zip(zip(["<"] + x, x), chances, states))
+            weights = [(pair[p] + FAILURE_WEIGHT * c) / (s + FAILURE_WEIGHT) for p, c, s in zip(zip(["<"] + x, x), chances, states)]
+            if not order:  # two words of context, if nothing else is asked for
+                states = [len(training) if s == ("<", "<") else pair[s] for s in zip(["<", "<"] + x, ["<"] + x[:-1])]
+                weights = [(triple[p] + FAILURE_WEIGHT * c) / (s + FAILURE_WEIGHT) for p, c, s in zip(zip(["<", "<"] + x, ["<"] + x, x), weights, states)]
+            score = sum(map(math.log10, weights))
             assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 3 == 0, len(x), sum(single[t] > 0 for t in x), total)
             assert math.isclose(r.base_score, sum(map(math.log10, chances)), rel_tol=1e-9)
             assert math.isclose(r.score, score, rel_tol=1e-9)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm.textarrays import CHUNK_BYTES, Texts, hash_spans, mix
 
-ORDER = 2
+ORDER = 3
 # Weight of a state's failure arc, in occurrences.
 FAILURE_WEIGHT = 500.0
 # Text in a block, and blocks whose n-grams share a hash range.
