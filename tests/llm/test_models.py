@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import languagemodel
 from viewrank.llm.languagemodel import FAILURE_WEIGHT, language_model_scores
-from viewrank.llm.toxicity import toxicity_scores
+from viewrank.llm.toxicity import fit_models, toxicity_scores
 
 
 def tokens(text):
@@ -49,6 +49,13 @@ def test_empty_table_and_no_training(spark):
     assert language_model_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_words_tell_the_toxicity_models_apart(spark):
+    # Made-up words that stand for abuse, each in one text only.
+    rows = [(f"one two zugrok{c}", 1) for c in "abcdefgh"] + [("one two three", 0)] * 8
+    gains, _ = fit_models(spark.createDataFrame(rows, "text string, toxic int")).gains([b"zugroka", b"zugrokx", b"three"])
+    assert gains[0] > 1 and gains[1] > 1 and gains[2] < 0
+
+
 def test_held_out_toxic_texts_are_found(spark):
     rng = random.Random(3)
     syllables = ["an", "er", "on", "ti", "re", "is", "al", "or"]

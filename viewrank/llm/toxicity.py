@@ -32,8 +32,6 @@ CURVE_SHARE = 5
 DISCOUNT = 0.75
 OWN_ORDER = 9  # letters in the sequences that each class counts for itself
 SHARED_ORDER = 3
-# The models learn from words that stand in so many texts of the sample.
-MIN_TEXTS = 3
 # Which of a text's most toxic words are looked at.
 PLACES = (1, 2, 3, 5)
 THRESHOLD = 0.3
@@ -98,22 +96,16 @@ class Letters:
 class TwoModels:
     """Spelling models of the words of toxic and of ordinary texts."""
 
-    def __init__(self, words: list[str], counts: np.ndarray):
-        """``counts``: in how many texts of each class a word stands."""
-        letters = Letters(words)
-        keys, context = letters.sequences(OWN_ORDER)
-        weights = counts[letters.word[letters.at]]
-        different, example, at = np.unique(keys, return_index=True, return_inverse=True)
-        own = np.stack([np.bincount(at, weights=w) for w in weights.T], axis=1) if len(at) else np.zeros((0, 2))
-        self.own = Shares(different, context[example], own)
-        self.both = Shares(different, context[example], own.sum(axis=1, keepdims=True))
-        self.shared = []
-        for n in range(SHARED_ORDER, 0, -1):
-            longer, _ = letters.sequences(n + 1)
-            keys, context = letters.sequences(n)
-            example = np.unique(longer, return_index=True)[1]
-            different, place, before = np.unique(keys[example], return_index=True, return_counts=True)
-            self.shared.append(Shares(different, context[example[place]], before[:, None].astype(float)))
+    def __init__(self, level: np.ndarray, keys: np.ndarray, contexts: np.ndarray, own: np.ndarray, before: np.ndarray):
+        """Per letter sequence: its level, its own count in each class, and how many different letters come before it.
+
+        Level 0 has the sequences that each class counts for itself, and every
+        other level the shared ones of that length.
+        """
+        longest = level == 0
+        self.own = Shares(keys[longest], contexts[longest], own[longest])
+        self.both = Shares(keys[longest], contexts[longest], own[longest].sum(axis=1, keepdims=True))
+        self.shared = [Shares(keys[level == n], contexts[level == n], before[level == n, None]) for n in range(SHARED_ORDER, 0, -1)]
         self.table: WordTable | None = None
 
     def gains(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,18 +145,37 @@ def features(models: TwoModels, texts: list[bytes]) -> np.ndarray:
     return out
 
 
+def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letter sequences of words, with the number of texts of each class that their words stand in."""
+    for batch in batches:
+        letters = Letters(batch.column(0).to_pylist())
+        weights = [batch.column(c).to_numpy()[letters.word[letters.at]] for c in (1, 2)]
+        for level in range(SHARED_ORDER + 1):
+            keys, contexts = letters.sequences(level or OWN_ORDER)
+            longer = letters.sequences(level + 1)[0] if level else keys
+            different, example, at = np.unique(longer, return_index=True, return_inverse=True)
+            counts = [np.bincount(at, weights=w, minlength=len(different)).astype(np.int64) for w in weights]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(different), level)), *[pa.array(v.view(np.int64)) for v in (different, keys[example], contexts[example])], *map(pa.array, counts)],
+                names=["level", "longer", "key", "context", "toxic", "ordinary"],
+            )
+
+
 def fit_models(sample: DataFrame) -> TwoModels:
     """Learn both models from a sample with the columns text and toxic.
 
-    The sample's size is bounded by the caller, so its words fit the driver.
+    All words count, however rare. Only the counts of their letter sequences
+    reach the driver, and the caller bounds the sample's size.
     """
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x26\x28-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word")
     counted = sample.select("toxic", word).where("word != ''").groupBy("word").agg(
         F.count(F.when(F.col("toxic") == 1, 1)).alias("toxic"), F.count(F.when(F.col("toxic") == 0, 1)).alias("ordinary")
     )
-    table = counted.where(F.col("toxic") + F.col("ordinary") >= MIN_TEXTS).toArrow()
-    counts = np.stack([table.column(c).to_numpy() for c in ("toxic", "ordinary")], axis=1).astype(float).reshape(-1, 2)
-    return TwoModels(table.column("word").to_pylist(), counts)
+    found = counted.mapInArrow(_sequence_counts, "level long, longer long, key long, context long, toxic long, ordinary long")
+    different = found.groupBy("level", "longer", "key", "context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    table = different.groupBy("level", "key", "context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("before")).toArrow()
+    level, keys, contexts, toxic, ordinary, before = (table.column(c).to_numpy() for c in table.column_names)
+    return TwoModels(level, keys.view(np.uint64), contexts.view(np.uint64), np.stack([toxic, ordinary], axis=1).astype(float), before.astype(float))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
