@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import languagemodel, linededup, packing, quality, repeats, similarity, tokenfiles, topk, toxicity
+from viewrank.llm import languagemodel, linededup, packing, quality, repeats, similarity, tokenfiles, topk, toxicity, warc
 from viewrank.llm.bytepairs import round_trip_digests
 from viewrank.llm.wordtable import default_tokenizer
 
@@ -73,3 +73,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and a digest of what remains."""
     return repeats.remove_repeats(_table(spark, tables_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and return what the archives say about each of them."""
+    path = tokenfiles.shared_path(spark, "archives")
+    warc.write_archives(warc.page_chunks(_table(spark, tables_dir, "pages")), path)
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, f"^{warc.URN}(-?[0-9]+)$", 1).try_cast("long")
+
+    return warc.read_archives(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
