@@ -15,7 +15,6 @@ from viewrank.operators.windows import window_counts
 from viewrank.plans.leaderboard import next_batch_id, write_page_leaderboard
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.sources.topics import json_with_position
-from viewrank.streaming.pages import HotPagesStream
 
 
 def test_extreme_event_times_never_stop_a_job(spark):
@@ -66,18 +65,3 @@ def test_repeated_and_further_leaderboard_loads(spark, tmp_path):
     assert set(loaded) == {900_000, 900_001} and len(set(loaded.values())) == 1
     assert next_batch_id(board.rows()) == 900_002
     assert len(list((tmp_path / "board").glob("load_id=*"))) == 3
-
-
-def test_a_window_keeps_its_ranking_while_it_can_change(spark, tmp_path):
-    job = HotPagesStream(spark, str(tmp_path / "out"), str(tmp_path / "checkpoints"))
-    end = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    second = int(end.timestamp())
-    batches = [
-        [("/a", end, 3, second - 1), ("/b", end, 2, second - 1)],
-        [(None, end + dt.timedelta(minutes=9), 0, second + 500)],
-        [("/c", end, 1, second - 5)],  # Spark still counts it: the last batch moved event time
-    ]
-    for number, rows in enumerate(batches):
-        job.process_batch(spark.createDataFrame(rows, "url string, window_end timestamp, view_count long, max_event_second long"), number)
-    found = sorted((r["rank"], r.url, r.view_count) for r in job.current_rankings().where(F.col("window_end") == F.lit(end)).collect())
-    assert found == [(1, "/a", 3), (2, "/b", 2), (3, "/c", 1)]

@@ -1,45 +1,36 @@
 """Hot pages on a live access-log stream.
 
-Three queries read the same record stream:
-
-* the ranking query counts GET requests per URL in ten-minute windows
-  sliding by five seconds. Its watermark trails the largest event time ``M``
-  by 61 s (1 s of disorder plus one minute of allowed lateness), so a row
-  still counts in window ``E`` while ``M < E + 61 s``, and Spark drops a
-  window's state once ``M >= E + 61 s``. Counts are emitted in update mode as
-  a changelog. Each micro-batch (``foreachBatch``) stores the changed counts,
-  learns ``M``, keeps the top 3 of every open window, and publishes a
-  window's ranking once ``M >= E + 2 s``, and again whenever one of its counts
-  changes later. Published rankings are loaded into a leaderboard table as
-  one wide row per window, stamped with the micro-batch id;
-* the late-row query sets aside GET requests too late for all their windows
-  (``M >= p + 661 s`` with ``p`` the event second floored to 5 s), judged
-  against the largest event time of its own earlier micro-batches;
-* the quarantine query stores the lines that do not parse.
-
-Counts only rise, so a window's new top 3 is always among its previous top 3
-and the URLs whose counts changed in this micro-batch. The job therefore
-keeps at most three rows per open window between micro-batches, never the
-window's full URL list. Event time advances on every parsed line (the GET
-predicate sits in the grouping key, as in the hot items job), and all
-outputs are stored per ``batch_id``, so a replayed micro-batch replaces its
-own rows and the leaderboard never holds a load twice.
+One query counts GET requests per URL in ten-minute windows sliding by five
+seconds, ranks every window and sets late requests aside; the stateful steps
+are in ``pagewindows``. With ``M`` the largest event time of all parsed lines
+in earlier micro-batches:
+
+* a request counts in window ``E`` unless ``M >= E + 61 s`` (1 s of disorder plus
+  one minute of allowed lateness), and goes to the late output if that leaves no
+  window at all;
+* the top 3 of a window is published once ``M >= E + 2 s``, and again whenever one
+  of its counts changes later;
+* at ``M >= E + 61 s`` the window's state is removed.
+
+As one step decides about each request, none is both counted and late, or
+neither. Published rankings are loaded into a leaderboard table as one wide row
+per window and micro-batch. A second query stores the lines that do not parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from viewrank.functions.timing import pane_start
-from viewrank.operators.ingest import ACCESS_COLUMNS, REJECT_COLUMNS, filter_get_requests, parse_access
+from viewrank.operators.ingest import ACCESS_COLUMNS, REJECT_COLUMNS, parse_access
 from viewrank.operators.leaderboard import stamp_batch, wide_to_ranked
-from viewrank.operators.ranking import leaderboard_wide, ranked_rows, top_n
+from viewrank.operators.ranking import leaderboard_wide
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.plans.pages import late_lines
-from viewrank.streaming.batches import await_all, read_batch, read_batches, write_batch
+from viewrank.session import settings
+from viewrank.streaming.batches import await_all, read_batch, read_batches, write_batch, write_text_batch
+from viewrank.streaming.pagewindows import COUNTS, RANKED, window_counts_stream, window_rankings_stream
 
 SIZE = 600
 SLIDE = 5
@@ -52,167 +43,62 @@ RANKS_AFTER = DISORDER + 1
 CLOSES_AFTER = DISORDER + LATENESS
 LATE_LABEL = "lates"
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("view_count", T.LongType()),
-        T.StructField("max_event_second", T.LongType()),
-    ]
-)
-TOP_SCHEMA = T.StructType(
-    [
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("view_count", T.LongType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_second", T.LongType())])
-ACCESS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ip", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("method", T.StringType()),
-        T.StructField("url", T.StringType()),
-    ]
-)
-REJECT_SCHEMA = T.StructType([ACCESS_SCHEMA[c] for c in ("topic", "partition", "offset")] + [T.StructField("line", T.StringType())])
-
-
-def page_count_changes(
-    records: DataFrame,
-    size: int = SIZE,
-    slide: int = SLIDE,
-    closes_after: int = CLOSES_AFTER,
-    zone: str = "UTC",
-) -> DataFrame:
-    """Streaming GET counts per URL and window, for update mode.
-
-    Each micro-batch emits the groups it changed with their full current
-    count and the largest event second seen in the group. Lines that are
-    not GET requests form a null-URL group with count 0 so that they still
-    move event time; consumers drop those rows.
-    """
-    parsed = parse_access(records, zone).where(F.col("parsed_ok"))
-    timed = parsed.select("event_time", "method", "url").withWatermark("event_time", f"{closes_after} seconds")
-    requested = F.when(F.col("method") == F.lit("GET"), F.col("url"))
-    counts = timed.groupBy(
-        F.window("event_time", f"{size} seconds", f"{slide} seconds").alias("w"), requested.alias("url")
-    ).agg(F.count(requested).alias("view_count"), F.max(F.unix_seconds("event_time")).alias("max_event_second"))
-    return counts.select("url", F.col("w.end").alias("window_end"), "view_count", "max_event_second")
+REJECTS = "topic string, partition int, offset long, line string"
+
+# Keyed state with timers needs this state store, which also holds more than fits in memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
-def _end_second() -> Column:
-    return F.unix_seconds(F.col("window_end"))
+def _late(rows: DataFrame) -> DataFrame:
+    """The late requests among stored rows, with the columns of parsed records."""
+    found = rows.where("second IS NOT NULL").withColumn("event_time", F.timestamp_seconds("second")).withColumn("method", F.lit("GET"))
+    return found.select(*ACCESS_COLUMNS)
 
 
-def _scalar(df: DataFrame, column: str) -> int | None:
-    row = df.agg(F.max(column).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def _ranked(rows: DataFrame) -> DataFrame:
+    return rows.where("rank IS NOT NULL").withColumn("window_end", F.timestamp_seconds("window_end"))
 
 
 class HotPagesStream:
     """The hot pages job on a stream of access-log records.
 
-    ``out_dir`` receives ``changes/`` (count changelog), ``top/`` (top 3 of
-    open windows after each micro-batch), ``progress/`` and ``late_progress/``
-    (largest event second after each micro-batch), ``leaderboard/``, ``late/``
-    and ``rejects/``; ``checkpoint_dir`` holds offsets and state. Restarting
-    with the same folders resumes where the last run stopped.
+    ``out_dir`` receives ``published/`` (all rankings and late requests),
+    ``leaderboard/``, ``late_lines/`` (the late requests as text) and ``rejects/``;
+    ``checkpoint_dir`` holds offsets and state. Restarting with the same
+    folders resumes where the last run stopped.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, checkpoint_dir: str, n: int = TOP_N, print_late: bool = False):
+    def __init__(self, spark: SparkSession, out_dir: str, checkpoint_dir: str, n: int = TOP_N):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.checkpoints = checkpoint_dir.rstrip("/")
         self.n = n
-        self.print_late = print_late
         self.board = LeaderboardTable(spark, f"{self.out}/leaderboard")
 
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _progress(self, name: str, batch_id: int) -> int | None:
-        if batch_id <= 0:
-            return None
-        return _scalar(read_batch(self.spark, self._path(name), batch_id - 1, PROGRESS_SCHEMA), "max_event_second")
-
-    def _store_progress(self, name: str, batch_id: int, m: int | None) -> None:
-        row = self.spark.createDataFrame([(m,)], PROGRESS_SCHEMA)
-        write_batch(row, self._path(name), batch_id)
-
-    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of count changes; update, publish and load rankings."""
-        write_batch(changed, self._path("changes"), batch_id)
-        changes = read_batch(self.spark, self._path("changes"), batch_id, CHANGE_SCHEMA)
-
-        m_before = self._progress("progress", batch_id)
-        seen = _scalar(changes, "max_event_second")
-        m = seen if m_before is None else (m_before if seen is None else max(m_before, seen))
-        self._store_progress("progress", batch_id, m)
-        if m is None:
-            return
-
-        updates = changes.where(F.col("url").isNotNull() & (F.col("view_count") > 0)).select(
-            "window_end", "url", "view_count"
-        )
-        previous = read_batch(self.spark, self._path("top"), batch_id - 1, TOP_SCHEMA) if batch_id > 0 else None
-        merged = updates
-        if previous is not None:
-            # Spark drops rows by the event time known one micro-batch before the
-            # last, so until then a window can still change and needs its ranking.
-            m_dropping = self._progress("progress", batch_id - 1)
-            still_open = previous if m_dropping is None else previous.where(_end_second() + CLOSES_AFTER > F.lit(m_dropping))
-            merged = still_open.select("window_end", "url", "view_count").unionByName(updates)
-        current = merged.groupBy("window_end", "url").agg(F.max("view_count").alias("view_count"))
-        ranked = ranked_rows(top_n(current, "url", self.n), "url")
-        write_batch(ranked, self._path("top"), batch_id)
-        top = read_batch(self.spark, self._path("top"), batch_id, TOP_SCHEMA)
-
-        due = top.where(_end_second() + RANKS_AFTER <= F.lit(m))
-        newly_due = F.lit(True) if m_before is None else (_end_second() + RANKS_AFTER > F.lit(m_before))
-        changed_windows = updates.select("window_end").distinct().withColumn("changed", F.lit(True))
-        publish = due.join(changed_windows, "window_end", "left").where(newly_due | F.col("changed").isNotNull())
-        self.board.load(stamp_batch(leaderboard_wide(publish.drop("changed"), "url", self.n), batch_id))
-
-    def process_late(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the GET requests of one micro-batch that are too late for all their windows."""
-        m_before = self._progress("late_progress", batch_id)
-        if m_before is not None:
-            second = F.unix_seconds(F.col("event_time"))
-            too_late = pane_start(second, SLIDE) + (SIZE + CLOSES_AFTER) <= F.lit(m_before)
-            late = filter_get_requests(rows).where(too_late).select(*ACCESS_COLUMNS)
-            write_batch(late, self._path("late"), batch_id)
-            if self.print_late:
-                lines = late_lines(read_batch(self.spark, self._path("late"), batch_id, ACCESS_SCHEMA), LATE_LABEL)
-                lines.select("line").write.format("console").option("truncate", "false").save()
-        seen = _scalar(rows.select(F.unix_seconds("event_time").alias("s")), "s")
-        m = seen if m_before is None else (m_before if seen is None else max(m_before, seen))
-        self._store_progress("late_progress", batch_id, m)
+    def process_batch(self, published: DataFrame, batch_id: int) -> None:
+        """Store what one micro-batch publishes, load its rankings and write its late requests as text."""
+        write_batch(published, self._path("published"), batch_id)
+        stored = read_batch(self.spark, self._path("published"), batch_id, RANKED)
+        newest = F.max("revision").over(Window.partitionBy("window_end"))
+        ranked = _ranked(stored).withColumn("newest", newest).where("revision = newest")
+        self.board.load(stamp_batch(leaderboard_wide(ranked, "url", self.n), batch_id))
+        write_text_batch(late_lines(_late(stored), LATE_LABEL).select("line"), self._path("late_lines"), batch_id)
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the ranking, late-row and quarantine queries on a record stream."""
+        """Start the ranking and quarantine queries on a record stream."""
         trigger = trigger or {"processingTime": "1 second"}
         parsed = parse_access(records)
-        ranking = (
-            page_count_changes(records).writeStream.outputMode("update")
-            .foreachBatch(self.process_batch)
-            .option("checkpointLocation", f"{self.checkpoints}/ranking")
-            .trigger(**trigger)
-            .start()
-        )
-        late = (
-            parsed.where(F.col("parsed_ok")).select(*ACCESS_COLUMNS).writeStream
-            .foreachBatch(self.process_late)
-            .option("checkpointLocation", f"{self.checkpoints}/late")
-            .trigger(**trigger)
-            .start()
-        )
+        with settings(self.spark, STATE_STORE):
+            ranking = (
+                window_rankings_stream(parsed.where("parsed_ok"), SIZE, SLIDE, self.n, RANKS_AFTER, CLOSES_AFTER).writeStream
+                .foreachBatch(self.process_batch)
+                .option("checkpointLocation", f"{self.checkpoints}/ranking")
+                .trigger(**trigger)
+                .start()
+            )
         rejects = (
             parsed.where(~F.col("parsed_ok")).select(*REJECT_COLUMNS)
             .writeStream.format("parquet").outputMode("append")
@@ -221,25 +107,12 @@ class HotPagesStream:
             .trigger(**trigger)
             .start()
         )
-        return [ranking, late, rejects]
+        return [ranking, rejects]
 
     def run_available(self, records: DataFrame) -> None:
         """Process everything available now, then stop."""
         await_all(self.start(records, {"availableNow": True}))
 
-    def changelog(self) -> DataFrame:
-        """Every emitted count change of a URL in a window, with its micro-batch id."""
-        stored = read_batches(self.spark, self._path("changes"), CHANGE_SCHEMA)
-        return stored.where(F.col("url").isNotNull() & (F.col("view_count") > 0)).select(
-            "url", "window_end", "view_count", "batch_id"
-        )
-
-    def latest_counts(self) -> DataFrame:
-        """Per URL and window, the last emitted count."""
-        return self.changelog().groupBy("url", "window_end").agg(
-            F.max_by("view_count", "batch_id").alias("view_count")
-        )
-
     def leaderboard(self) -> DataFrame:
         """Every loaded wide row, all micro-batches."""
         return self.board.rows()
@@ -250,16 +123,47 @@ class HotPagesStream:
 
     def ranking_revisions(self) -> DataFrame:
         """Every published ranking in publication order: ``revision`` 0 is a window's first."""
-        from pyspark.sql import Window
-
-        rows = wide_to_ranked(self.board.rows())
-        order = Window.partitionBy("window_end").orderBy("batch_id")
-        return rows.withColumn("revision", F.dense_rank().over(order) - 1).select(
+        return _ranked(read_batches(self.spark, self._path("published"), RANKED)).select(
             "batch_id", "window_end", "revision", "rank", "url", "view_count"
         )
 
     def late_rows(self) -> DataFrame:
-        return read_batches(self.spark, self._path("late"), ACCESS_SCHEMA).drop("batch_id")
+        """Every request that came too late for all its windows."""
+        return _late(read_batches(self.spark, self._path("published"), RANKED))
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(self._path("rejects"))
+        return self.spark.read.schema(REJECTS).parquet(self._path("rejects"))
+
+
+class PageCountsStream:
+    """The counts behind the rankings, as a changelog: every change of a URL's count in a window, with its new value."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, checkpoint_dir: str):
+        self.spark = spark
+        self.path = f"{out_dir.rstrip('/')}/changes"
+        self.checkpoint = f"{checkpoint_dir.rstrip('/')}/changes"
+
+    def process_batch(self, changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed.where("view_count IS NOT NULL"), self.path, batch_id)
+
+    def run_available(self, records: DataFrame) -> None:
+        """Process everything available now, then stop."""
+        parsed = parse_access(records).where("parsed_ok")
+        with settings(self.spark, STATE_STORE):
+            query = (
+                window_counts_stream(parsed, SIZE, SLIDE, CLOSES_AFTER).writeStream
+                .foreachBatch(self.process_batch)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+        await_all([query])
+
+    def changelog(self) -> DataFrame:
+        """Every count change of a URL in a window, with its micro-batch id."""
+        stored = read_batches(self.spark, self.path, COUNTS)
+        return stored.select("url", F.timestamp_seconds("window_end").alias("window_end"), "view_count", "batch_id")
+
+    def latest_counts(self) -> DataFrame:
+        """Per URL and window, the last emitted count."""
+        return self.changelog().groupBy("url", "window_end").agg(F.max_by("view_count", "batch_id").alias("view_count"))
