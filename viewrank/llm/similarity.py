@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.llm.components import components, stored
-from viewrank.llm.textarrays import Texts, chunks, hash_spans, join_hashes, mix, runs
+from viewrank.llm.textarrays import Texts, chunks, hash_spans, join_hashes, mix, release_memory, runs
 
 SHINGLE = 4
 MIN_PERCENT = 85
@@ -189,6 +189,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, ra
             ], names=["part", "keys", "ids", "counts", "links"])
 
     def meet(table: pa.Table) -> pa.Table:
+        release_memory()
         keys, ids, counts, links = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("keys", np.uint64), ("ids", np.int64), ("counts", bool), ("links", np.int64))
         )
@@ -273,6 +274,7 @@ def _links(cells: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=["cell", "set_id", "family", "part", "other", "tokens"])
 
     def compare(table: pa.Table) -> pa.Table:
+        release_memory()
         ids, part, other, family = (table.column(c).to_numpy() for c in ("set_id", "part", "other", "family"))
         # A part met by itself is compared within; otherwise with the other part only.
         _, one = np.unique(ids, return_index=True)

@@ -1,18 +1,19 @@
 """Texts of a batch as one byte array, with the words, lines and hashes found in it.
 
-Tasks receive Arrow batches and work on about a megabyte of text at a time, so
+Tasks receive Arrow batches and work on about half a megabyte of text at a time, so
 their memory does not grow with the size of a partition; only a single text
 longer than that is held whole.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 # The bytes between words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -47,6 +48,16 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+_libc = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle Python workers, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):  # glibc has it, other C libraries return memory by themselves
+        _libc.malloc_trim(0)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The column's texts as UTF-8; a null is an empty text."""
     return [b"" if t is None else t for t in column.cast(pa.binary()).to_pylist()]
@@ -64,6 +75,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
             held += len(text) + 1
         if start < len(texts):
             yield batch.slice(start), texts[start:]
+    release_memory()
 
 
 class Texts:

@@ -10,7 +10,7 @@ import numpy as np
 from viewrank.llm.textarrays import Texts, hash_spans, runs, sums
 
 # Different words that a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1 << 21
+REMEMBERED_WORDS = 1 << 19
 
 
 class WordTable:
