@@ -28,7 +28,7 @@ FREQUENT_TOKENS = 1 << 16
 FREQUENT_IN_CHUNK = 3
 # Documents in a group of the matrix, and tokens that a task compares at once.
 GROUP = 16
-CELL_TOKENS = 1_500_000
+CELL_TOKENS = 1_000_000
 
 # Slots for each token that the largest linked sets of a size class may differ in; sizes double from class to class.
 SLOT_SPARE = 1.25
@@ -37,8 +37,9 @@ SLOT_UNCOMMON = 3
 # Below this size or percentage, slots may by chance be too few, and single tokens stand in for them.
 SMALL_SET = 256
 SURE_PERCENT = 75
-# Slots whose hashes one task compares.
-RANGE_SLOTS = 2_000_000
+# Slots whose hashes one task compares, and slots that are gathered before they are cut into ranges.
+RANGE_SLOTS = 1_000_000
+GATHERED_SLOTS = 250_000
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,32 +162,47 @@ def _stars(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, ranges: int) -> DataFrame:
     """Links from each set to the smallest set that has an equal slot.
 
-    Slots travel packed, one row for each chunk of text and hash range. Sets
-    that meet within a chunk are linked there, and one of them stands for all.
+    Slots travel packed, one row for each hash range and each few megabytes of
+    text. Sets that meet there are linked at once, and one of them stands for all.
     """
     frequent = np.sort(frequent)
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
+    def slots_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, first = shingle_sets(texts, size)
+        common = np.zeros(len(tokens), bool)
+        if len(frequent):
+            common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+        keys, owner, counts = set_slots(tokens, first, percent, common)
+        return keys, set_ids(tokens, first)[owner], counts
+
+    def cut(gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int) -> pa.RecordBatch:
+        keys, ids, counts = (np.concatenate(x) for x in zip(*gathered))
+        order, star, met = _stars(keys, ids, counts)
+        keys, ids, counts = keys[order], ids[order], counts[order]
+        links = np.unique(np.stack([ids, star], axis=1)[met & (ids != star)], axis=0)
+        begins = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
+        sent = begins | ~met
+        keys, ids, counts = keys[sent], ids[sent], counts[sent]
+        bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        filled = bounds[1:] > bounds[:-1]
+        # Links may go to any range; they take one that has a row anyway.
+        holder = np.flatnonzero(filled)[number % filled.sum()] if filled.any() else 0
+        parts = np.flatnonzero(filled).tolist()
+        packed = [pa.array([values[bounds[r] : bounds[r + 1]].tobytes() for r in parts], pa.binary()) for values in (keys, ids, counts)]
+        held = pa.array([links.tobytes() if r == holder else b"" for r in parts], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *packed, held], names=["part", "keys", "ids", "counts", "links"])
+
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (_, texts) in enumerate(chunks(batches, "text")):
-            tokens, first = shingle_sets(texts, size)
-            common = np.zeros(len(tokens), bool)
-            if len(frequent):
-                common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-            keys, owner, counts = set_slots(tokens, first, percent, common)
-            ids = set_ids(tokens, first)
-            order, star, met = _stars(keys, ids[owner], counts)
-            keys, id_of, counts = keys[order], ids[owner][order], counts[order]
-            links = np.unique(np.stack([id_of, star], axis=1)[met & (id_of != star)], axis=0)
-            begins = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.zeros(0, bool)
-            sent = begins | ~met
-            keys, id_of, counts = keys[sent], id_of[sent], counts[sent]
-            bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).tolist()
-            cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(ranges)), cut(keys), cut(id_of), cut(counts),
-                pa.array([links.tobytes() if r == number % ranges else b"" for r in range(ranges)], pa.binary()),
-            ], names=["part", "keys", "ids", "counts", "links"])
+        gathered, held, number = [], 0, 0
+        for _, texts in chunks(batches, "text"):
+            gathered.append(slots_of(texts))
+            held += len(gathered[-1][0])
+            if held >= GATHERED_SLOTS:
+                yield cut(gathered, number)
+                gathered, held, number = [], 0, number + 1
+        if gathered:
+            yield cut(gathered, number)
 
     def meet(table: pa.Table) -> pa.Table:
         release_memory()
