@@ -17,7 +17,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 # Bytes that a batch on its way to a Python task may hold, however long its texts are.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _bound_batches(spark: SparkSession) -> None:
