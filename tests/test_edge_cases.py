@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from viewrank.functions.parsing import access_fields, behavior_fields
+from viewrank.operators.ingest import BEHAVIOR_COLUMNS, parse_behavior, write_parsed_and_rejects
 from viewrank.operators.leaderboard import report_rows
 from viewrank.operators.windows import window_counts
 from viewrank.plans.leaderboard import next_batch_id, write_page_leaderboard
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.sources.topics import json_with_position
 
+EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
 
 def test_extreme_event_times_never_stop_a_job(spark):
     times = {"-9223372036854775808": False, "9223372036854775807": False, "9223372036854": False, "9223371950000": True, "-1": True, "1e3": False}
@@ -65,3 +68,16 @@ def test_repeated_and_further_leaderboard_loads(spark, tmp_path):
     assert set(loaded) == {900_000, 900_001} and len(set(loaded.values())) == 1
     assert next_batch_id(board.rows()) == 900_002
     assert len(list((tmp_path / "board").glob("load_id=*"))) == 3
+
+
+def test_every_record_is_in_one_of_two_tables(spark, tmp_path):
+    lines = ["1,2,3,pv,1772409600", "", "1,2", "x,2,3,pv,5", "1,2,3,pv,1772409601,more"]
+    rows = [("t", 0, i, bytearray(v.encode()), EPOCH) for i, v in enumerate(lines)] + [("t", 0, 9, None, EPOCH)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")
+    path = str(tmp_path / "behavior")
+    first = write_parsed_and_rejects(parse_behavior(records), path, BEHAVIOR_COLUMNS)
+    assert (first.n_parsed, first.n_rejected) == (2, 4)
+    assert sorted(r.offset for r in first.parsed.collect()) == [0, 4]
+    assert sorted((r.offset, r.line) for r in first.rejects.collect()) == [(1, ""), (2, "1,2"), (3, "x,2,3,pv,5"), (9, None)]
+    more = write_parsed_and_rejects(parse_behavior(records.where("offset = 0")), path, BEHAVIOR_COLUMNS, mode="append")
+    assert (more.n_parsed, more.n_rejected, more.parsed.count(), more.rejects.count()) == (1, 0, 3, 4)

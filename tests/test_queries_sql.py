@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
-from viewrank.plans import items, items_sql, leaderboard, leaderboard_sql, pages, pages_sql, topics, topics_sql
+from viewrank.plans import intake, items, items_sql, leaderboard, leaderboard_sql, pages, pages_sql, topics, topics_sql
 from viewrank.plans import traffic, traffic_sql, visits, visits_sql
 
 CASES = [
@@ -42,6 +42,10 @@ CASES = [
     ("leaderboard_wide", pages.leaderboard_wide, pages_sql.LEADERBOARD_WIDE_SQL),
     ("page_report", pages.page_report, pages_sql.PAGE_REPORT_SQL),
     ("windowed_top_n", pages.windowed_top_n, pages_sql.WINDOWED_TOP_N_SQL),
+    ("behavior_table", intake.behavior_table, items_sql.INGEST_BEHAVIOR_SQL),
+    ("behavior_quarantine", intake.behavior_quarantine, items_sql.BEHAVIOR_REJECTS_SQL),
+    ("access_log_table", intake.access_log_table, pages_sql.INGEST_ACCESS_LOG_SQL),
+    ("access_log_quarantine", intake.access_log_quarantine, pages_sql.ACCESS_LOG_REJECTS_SQL),
     ("behavior_lines", topics.behavior_lines, topics_sql.BEHAVIOR_LINES_SQL),
     ("access_lines", topics.access_lines, topics_sql.ACCESS_LINES_SQL),
     ("records_with_offset", topics.records_with_offset, topics_sql.RECORDS_WITH_OFFSET_SQL),

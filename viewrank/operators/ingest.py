@@ -7,7 +7,9 @@ takes one scan (the table is partitioned by parse status).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewrank.functions.parsing import (
@@ -77,17 +79,33 @@ def access_log_rejects(records: DataFrame, zone: str = "UTC") -> DataFrame:
     return parse_access(records, zone).where(~F.col("parsed_ok")).select(*REJECT_COLUMNS)
 
 
-def write_parsed_and_rejects(parsed: DataFrame, path: str, mode: str = "overwrite") -> tuple[str, str]:
-    """Write a ``parse_*`` result once, split by status into two table folders.
+@dataclass(frozen=True)
+class Ingested:
+    """The two tables that one scan of a topic has written, and how many records each got."""
+
+    parsed: DataFrame
+    rejects: DataFrame
+    n_parsed: int
+    n_rejected: int
+
+
+def write_parsed_and_rejects(parsed: DataFrame, path: str, columns: list[str], mode: str = "errorifexists") -> Ingested:
+    """Write the result of a ``parse_*`` function once, as a typed table and a quarantine table.
 
-    Returns ``(parsed_table, quarantine_table)`` paths. The line text is kept
-    only for rejects, so the parsed table carries typed columns alone.
+    Both lie under ``path``, split by status. The typed table has ``columns``;
+    the text of a line is kept only for rejects. With the mode ``append``, the
+    tables have the earlier records as well, the numbers only the new ones.
     """
-    out = parsed.withColumn("line", F.when(~F.col("parsed_ok"), F.col("line"))).withColumn(
-        "status", F.when(F.col("parsed_ok"), F.lit("parsed")).otherwise(F.lit("rejected"))
+    seen = Observation()
+    counted = parsed.observe(seen, F.count_if("parsed_ok").alias("parsed"), F.count_if(~F.col("parsed_ok")).alias("rejected"))
+    status = F.when(F.col("parsed_ok"), F.lit("parsed")).otherwise(F.lit("rejected"))
+    out = counted.select(*columns, F.when(~F.col("parsed_ok"), F.col("line")).alias("line"), status.alias("status"))
+    out.write.mode(mode).partitionBy("status").parquet(path)
+    stored = parsed.sparkSession.read.schema(out.schema).parquet(path)
+    return Ingested(
+        stored.where("status = 'parsed'").select(*columns), stored.where("status = 'rejected'").select(*REJECT_COLUMNS),
+        seen.get["parsed"], seen.get["rejected"],
     )
-    out.drop("parsed_ok").write.mode(mode).partitionBy("status").parquet(path)
-    return f"{path}/status=parsed", f"{path}/status=rejected"
 
 
 def filter_page_views(behavior: DataFrame) -> DataFrame:
