@@ -29,7 +29,7 @@ from viewrank.operators.ranking import leaderboard_wide
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.plans.pages import late_lines
 from viewrank.session import settings
-from viewrank.streaming.batches import await_all, read_batch, read_batches, write_batch, write_text_batch
+from viewrank.streaming.batches import AT_ONCE, read_batch, read_batches, run_until_idle, write_batch, write_text_batch
 from viewrank.streaming.pagewindows import COUNTS, RANKED, window_counts_stream, window_rankings_stream
 
 SIZE = 600
@@ -111,7 +111,7 @@ class HotPagesStream:
 
     def run_available(self, records: DataFrame) -> None:
         """Process everything available now, then stop."""
-        await_all(self.start(records, {"availableNow": True}))
+        run_until_idle(self.start(records, AT_ONCE))
 
     def leaderboard(self) -> DataFrame:
         """Every loaded wide row, all micro-batches."""
@@ -154,10 +154,10 @@ class PageCountsStream:
                 window_counts_stream(parsed, SIZE, SLIDE, CLOSES_AFTER).writeStream
                 .foreachBatch(self.process_batch)
                 .option("checkpointLocation", self.checkpoint)
-                .trigger(availableNow=True)
+                .trigger(**AT_ONCE)
                 .start()
             )
-        await_all([query])
+        run_until_idle([query])
 
     def changelog(self) -> DataFrame:
         """Every count change of a URL in a window, with its micro-batch id."""
