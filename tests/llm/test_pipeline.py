@@ -5,6 +5,8 @@ import random
 import corpus_pipeline as pipeline
 from viewrank.llm.linededup import drop_boilerplate_lines
 from viewrank.llm.packing import pack, token_pieces
+from viewrank.llm.quality import repetition_measures
+from viewrank.llm.repeats import remove_repeats
 from viewrank.llm.wordtable import default_tokenizer
 
 
@@ -21,6 +23,29 @@ def test_site_lines(spark):
     assert found[92] == ("", 0) and found[93] == ("rare\nmenu ", 0)
 
 
+def test_site_lines_against_a_plain_version(spark):
+    rng = random.Random(9)
+    menu = ["menu", "menu\r", "home ", "", "\r", " \t", "é"]
+    rows = [(i, "\n".join(rng.choice(menu + [f"own {rng.randrange(90)}"] * 6) for _ in range(rng.randrange(8))), rng.choice("aab"), "x") for i in range(150)]
+    rows += [(200 + i, rows[0][1], "b", "x") for i in range(20)]
+    found = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_boilerplate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, N_Dropped_Lines string")).collect()}
+    for site in "ab":
+        pages = {t for _, t, s, _ in rows if s == site}
+        on = {line: sum(line in t.split("\n") for t in pages) for t in pages for line in t.split("\n") if line.strip()}
+        common = {line for line, n in on.items() if n >= 5 and n > 0.05 * len(pages)}
+        assert common
+        for i, text, s, _ in rows:
+            if s == site:
+                kept = [line for line in text.split("\n") if line not in common]
+                assert found[i] == ("\n".join(kept), len(text.split("\n")) - len(kept))
+
+
+def test_columns_that_bear_the_names_of_measures(spark):
+    docs = spark.createDataFrame([(1, "one two three " * 9, "k", "b")], "doc_id long, text string, Kept string, N_Bytes string")
+    assert repetition_measures(docs).select("kept").first()[0] is False
+    assert remove_repeats(docs).select("n_bytes").first()[0] == 126
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     rows = [(i, f"own {i}\nmenu", "a") for i in range(40)] + [(50 + i, "copied\ntext", "a") for i in range(20)]
     found = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_boilerplate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}

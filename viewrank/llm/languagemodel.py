@@ -1,14 +1,15 @@
-"""An n-gram language model as a weighted automaton with failure arcs.
-
-A state is a context that occurs in the training texts. It has an arc for every
-word that follows it there, and a failure arc to the next shorter context for
-all other words. Counts are smoothed with each shorter context's probability,
-so the arcs of a state and its failure arc share one unit of probability.
-
-The automaton is never held in one place. Texts are dealt into blocks; each
-block asks for the counts of just the n-grams it holds, packed by hash range,
-and the same exchange gathers the counts from the training texts. So neither a
-frequent word nor the size of the corpus decides what a task holds.
+"""An n-gram language model with backoff, whose counts are never held in one place.
+
+A token's probability is its share among the continuations of the words before
+it, smoothed with the probability that one word of context less gives. So a
+context that is rare in the training texts leaves most to the shorter one, and
+an unknown one leaves all.
+
+Texts are dealt into blocks; each block asks for the counts of just the n-grams
+it holds, packed by hash range, and the same exchange gathers the counts from
+the training texts. So neither a frequent word nor the size of the corpus
+decides what a task holds. All tokens of a block are scored at once, from
+single tokens up to the longest context.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from viewrank.llm.textarrays import CHUNK_BYTES, Texts, hash_spans, mix
 
 ORDER = 3
-# Weight of a state's failure arc, in occurrences.
+# Weight of the shorter context's probability, in occurrences.
 FAILURE_WEIGHT = 500.0
 # Text in a block, and blocks whose n-grams share a hash range.
 BLOCK_BYTES = 8 << 20
@@ -90,16 +91,11 @@ def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def _traverse(grams: Grams, counts: np.ndarray, total: int, types: int, texts_seen: int, failure_weight: float) -> np.ndarray:
-    """The log10 weight of the arcs that each text takes from left to right.
-
-    The state before a token is the longest context known from training. Its
-    arc is taken if the token follows it there; otherwise the failure arc's
-    weight is paid and the next shorter state tries.
-    """
-    chance = (counts[grams.where[0]] + 1.0) / (total + types + 1.0)  # the root's arcs
+def _chances(grams: Grams, counts: np.ndarray, total: int, types: int, texts_seen: int, failure_weight: float) -> np.ndarray:
+    """The log10 probability of each token."""
+    chance = (counts[grams.where[0]] + 1.0) / (total + types + 1.0)
     for k in range(1, len(grams.levels)):
-        # How often the k tokens before this one occur: the state's own count.
+        # How often the k tokens before this one occur in training.
         state = np.empty(len(chance))
         state[1:] = counts[grams.where[k - 1][:-1]]
         state[grams.place == 0] = texts_seen
@@ -115,7 +111,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
     one end. Per document: n_tokens; n_known, its tokens that occur in
     training; train_tokens, all tokens of the training texts; base_score, the
     log10 probability under single-token counts with one added to each; and
-    score, that of the automaton.
+    score, that of the n-gram model.
 
     A null text counts as empty and has the end alone. Repeated rows are
     texts of their own. Without training rows every token is unknown. Columns
@@ -169,7 +165,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
         tokens, types = (int(answers.column(c).to_numpy().sum()) for c in ("tokens", "types"))
         own = counts[grams.where[0]]
         base = np.log10((own + 1) / (tokens + types + 1))
-        weights = _traverse(grams, counts, tokens, types, answers.column("texts")[0].as_py(), failure_weight)
+        weights = _chances(grams, counts, tokens, types, answers.column("texts")[0].as_py(), failure_weight)
         first = grams.first[:-1]
         return pa.table({
             "doc_id": table.column("doc_id"),

@@ -12,6 +12,9 @@ from viewrank.llm.tokenfiles import shared_path
 BOILERPLATE_RATIO = 0.05
 MIN_PAGES = 5
 
+# A line of these alone is blank.
+BLANKS = " \t\v\f\r"
+
 
 def boilerplate_lines(docs: DataFrame, host: str, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the hashes of the lines on more than ``ratio`` of its pages.
@@ -24,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, host: str, ratio: float = BOILERPLATE_RAT
     """
     pages = docs.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), "text")
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    lines = pages.select("host", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.trim("line") != "")
+    lines = pages.select("host", "page", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.btrim("line", F.lit(BLANKS)) != "")
     once = lines.select("host", F.xxhash64("line").alias("line"), "page").distinct()
     counts = once.groupBy("host", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_pages)
     common = counts.join(totals, "host").where(F.col("with_line") > ratio * F.col("pages"))
@@ -51,7 +54,7 @@ def drop_boilerplate_lines(
     common = spark.read.schema("host string, common_lines array<long>").parquet(path).select(
         F.col("host").alias("__host"), F.col("common_lines").alias("__common")
     )
-    columns = [c for c in docs.columns if c != "n_dropped_lines"]
+    columns = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
     joined = docs.select(*columns).join(common, F.col(host) == F.col("__host"), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("__common", F.xxhash64(line)))

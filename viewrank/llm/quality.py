@@ -115,10 +115,10 @@ def repetition_measures(docs: DataFrame, text: str = "text", keep: list[str] | N
 
     A null or empty text has no words, so it fails. Repeated rows are measured
     alike, an empty table gives no rows, and a column of ``docs`` that bears
-    the name of a measure is replaced by the measure.
+    the name of a measure, in any case, is replaced by the measure.
     """
     names = {part.split()[0] for part in MEASURES.split(", ")}
-    keep = [c for c in (keep if keep is not None else [c for c in docs.columns if c != text]) if c not in names]
+    keep = [c for c in (keep if keep is not None else [c for c in docs.columns if c != text]) if c.lower() not in names]
     source = docs.select(*[docs[c] for c in keep], docs[text].alias("__text"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -252,14 +252,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     of ``docs`` with the text that remains (a character that lost some of its
     bytes goes as a whole), and n_bytes, n_removed, n_spans (maximal removed
     runs) and the SHA-256 of the remaining bytes, which replace columns of
-    those names.
+    those names, in any case.
 
     A null text stays null and counts as empty. Repeated rows repeat each
     other, so they lose all text of ``length`` bytes or more. An empty table
     gives no rows.
     """
     names = {part.split()[0] for part in SPANS.split(", ")}
-    columns = [c for c in docs.columns if c != "text" and c not in names]
+    columns = [c for c in docs.columns if c != "text" and c.lower() not in names]
     keyed = docs.select(*columns, F.xxhash64("text").alias("__key"), "text")
     found = repeated_spans(keyed.select(F.col("__key").alias("key"), "text"), length).select(F.col("key").alias("__found_key"), F.col("found").alias("__found"))
     joined = keyed.join(found, F.col("__key") == F.col("__found_key"), "left").select(*columns, "__found", "text")
@@ -286,4 +286,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema.fields[: len(columns)]]
     cleaned = joined.mapInArrow(remove, ", ".join([*fields, "text string", SPANS]))
-    return cleaned.select(*[c for c in docs.columns if c not in names], *[part.split()[0] for part in SPANS.split(", ")])
+    return cleaned.select(*[c for c in docs.columns if c.lower() not in names], *[part.split()[0] for part in SPANS.split(", ")])
