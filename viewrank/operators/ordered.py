@@ -10,12 +10,10 @@ spread over as many parts as their number needs.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.session import checkpoint_dir
+from viewrank.session import written_once
 
 PART = "_part"
 
@@ -27,8 +25,4 @@ def ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
     next, so the parts are written once to the shared checkpoint folder, and
     every later step reads the same ones.
     """
-    spark = rows.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/ordered-{uuid.uuid4().hex}"
-    placed = rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id())
-    placed.write.parquet(path)
-    return spark.read.schema(placed.schema).parquet(path)
+    return written_once(rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()), "ordered")

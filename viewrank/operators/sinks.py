@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.leaderboard import LEADERBOARD_COLUMNS, current_rows
+from viewrank.session import written_once
 from viewrank.sources.topics import RECORD_COLUMNS
 
 # Low 33 bits of monotonically_increasing_id(): the row's position within its
@@ -97,14 +98,16 @@ def keyless_records(values: DataFrame, topic: str, partitions: int, value_col: s
     each topic partition, densely: a table with one row per Spark partition
     holds its row count, a running sum over it gives each Spark partition
     its first offset, and a row's offset is that plus its position in its
-    Spark partition. No topic partition is written by a single task, and
-    nothing is sorted. ``timestamp`` is the write time.
+    Spark partition. The payloads are written once before they are numbered, as
+    a second scan might split them differently. No topic partition is written
+    by a single task, and nothing is sorted. ``timestamp`` is the write time.
     """
-    placed = values.select(
+    payloads = values.select(
         F.col(value_col).cast("binary").alias("value"),
         F.spark_partition_id().alias("_sp"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION))).alias("_pos"),
-    ).withColumn("_tp", F.pmod(F.col("_sp"), F.lit(partitions)))
+    )
+    placed = written_once(payloads, "payloads").withColumn("_tp", F.pmod(F.col("_sp"), F.lit(partitions)))
     sizes = placed.groupBy("_tp", "_sp").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_tp").orderBy("_sp").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("_sp", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))

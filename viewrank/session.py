@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job assumes: UTC session clock (window ends and report
 # labels are UTC), ANSI semantics, adaptive execution for runtime
@@ -74,3 +75,15 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         fallback = f"{warehouse.rstrip('/')}/viewrank-checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to a new folder in the shared checkpoint folder and read from there.
+
+    For values that another run of the same plan could give differently, such as
+    the parts that rows are dealt to: every later step sees the same ones.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

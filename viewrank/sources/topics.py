@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewrank.functions.parsing import decoded_line
+from viewrank.session import written_once
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -163,6 +164,31 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"))
 
 
+def text_records(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """A plain text log as topic records, so that every job can run on it.
+
+    The offset is the line's number, from 0 over all files in the order of
+    their names; there is one topic partition, and no record time. Large files
+    are read by many tasks: each counts the lines of its splits, and a split's
+    first number is the sum over the splits before it. Lines are as in ``text_lines``.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.regexp_replace("value", "\r\\z", "").cast("binary").alias("value"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    lines = written_once(raw, "text-log")
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)  # one row for each split
+    splits = splits.select("file", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(F.broadcast(splits), ["file", "start"])
+    return numbered.select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        (F.col("before") + F.col("row") - F.col("first")).alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
 def text_line_stream(spark: SparkSession, path: str) -> DataFrame:
     """New text files in a folder read as a stream of ``line`` rows (rules as ``text_lines``)."""
     raw = spark.readStream.option("lineSep", "\n").text(path)
