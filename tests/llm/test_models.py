@@ -27,6 +27,7 @@ def test_scores_equal_a_plain_model(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, score string").repartition(3)
     for block_bytes, order in ((languagemodel.BLOCK_BYTES, {}), (700, {}), (700, {"order": 2})):
         monkeypatch.setattr(languagemodel, "BLOCK_BYTES", block_bytes)
+        monkeypatch.setattr(languagemodel, "STRETCH", min(block_bytes // 100, languagemodel.STRETCH))
         rows = language_model_scores(docs, F.col("doc_id") % 3 == 0, **order).collect()
         assert {r.doc_id for r in rows} == set(texts)
         for r in rows:

@@ -8,8 +8,8 @@ an unknown one leaves all.
 Texts are dealt into blocks; each block asks for the counts of just the n-grams
 it holds, packed by hash range, and the same exchange gathers the counts from
 the training texts. So neither a frequent word nor the size of the corpus
-decides what a task holds. All tokens of a block are scored at once, from
-single tokens up to the longest context.
+decides what a task holds. From these counts the block builds its part of a
+backoff automaton, and one walk over each text gives its score.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ FAILURE_WEIGHT = 500.0
 # Text in a block, and blocks whose n-grams share a hash range.
 BLOCK_BYTES = 8 << 20
 BLOCKS_PER_RANGE = 3
+# Tokens of a text that are walked in one go.
+STRETCH = 256
 
 BEGIN, END = np.uint64(0x51ED270B7F2C1A35), np.uint64(0xA3C59AC2F1E3D247)
 
@@ -91,17 +93,61 @@ def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def _chances(grams: Grams, counts: np.ndarray, total: int, types: int, texts_seen: int, failure_weight: float) -> np.ndarray:
-    """The log10 probability of each token."""
-    chance = (counts[grams.where[0]] + 1.0) / (total + types + 1.0)
-    for k in range(1, len(grams.levels)):
-        # How often the k tokens before this one occur in training.
-        state = np.empty(len(chance))
-        state[1:] = counts[grams.where[k - 1][:-1]]
-        state[grams.place == 0] = texts_seen
-        arc = counts[grams.where[k]]
-        chance = (arc + failure_weight * chance) / (state + failure_weight)
-    return np.log10(chance)
+class Automaton:
+    """A backoff automaton: the n-grams that the training texts hold, as states and weighted arcs.
+
+    A state is a run of up to order - 1 tokens. Its arcs are the tokens that
+    follow it in training, weighted with their smoothed log10 probability. For
+    any other token there is a failure arc to the state without the first
+    token, which costs what smoothing leaves to it. States and arcs are numbered
+    like the n-grams of the block that the automaton scores.
+    """
+
+    def __init__(self, grams: Grams, counts: np.ndarray, total: int, types: int, texts_seen: int, failure_weight: float):
+        self.grams, self.known = grams, counts > 0
+        self.failure = np.log10(failure_weight / (counts + failure_weight))
+        self.start_failure = np.log10(failure_weight / (texts_seen + failure_weight))
+        chance = (counts + 1.0) / (total + types + 1.0)  # right for single tokens, and replaced for longer n-grams
+        for k in range(1, len(grams.where)):
+            place = np.full(len(counts), -1)
+            place[grams.where[k]] = np.arange(len(grams.owner))
+            arcs = np.flatnonzero((place >= 0) & self.known)
+            place = place[arcs]
+            seen = np.where(grams.place[place] == 0, texts_seen, counts[grams.where[k - 1][place - 1]])
+            chance[arcs] = (counts[arcs] + failure_weight * chance[grams.where[k - 1][place]]) / (seen + failure_weight)
+        self.arc = np.log10(chance)
+
+    def _entry(self, first: np.ndarray) -> np.ndarray:
+        """The length of the state that a walk is in before each of these tokens."""
+        length = np.zeros(len(first), np.int64)
+        for k in range(1, len(self.grams.where)):
+            length[(self.grams.place[first] == 0) | self.known[self.grams.where[k - 1][first - 1]]] = k
+        return length
+
+    def scores(self) -> np.ndarray:
+        """Walk every text from left to right; the sum of the weights on the way is its log10 probability.
+
+        As a state depends on few tokens, long texts are walked in several
+        stretches. All stretches of the block advance together.
+        """
+        grams, longest = self.grams, len(self.grams.where) - 1
+        first = np.flatnonzero(grams.place % STRETCH == 0)
+        lengths = np.diff(np.append(first, len(grams.owner)))
+        order = np.argsort(-lengths, kind="stable")
+        first, lengths = first[order], lengths[order]
+        state, sums = self._entry(first), np.zeros(len(first))
+        for step in range(int(lengths.max(initial=0))):
+            walking = int(np.searchsorted(-lengths, -step))
+            at = first[:walking] + step
+            for length in range(longest, 0, -1):
+                lost = np.flatnonzero((state[:walking] == length) & ~self.known[grams.where[length][at]])
+                before = at[lost]
+                sums[lost] += np.where(grams.place[before] == 0, self.start_failure, self.failure[grams.where[length - 1][before - 1]])
+                state[lost] = length - 1
+            arcs = grams.where[state[:walking], at]
+            sums[:walking] += self.arc[arcs]
+            state[:walking] = np.where(self.known[arcs], np.minimum(state[:walking] + 1, longest), 0)
+        return np.bincount(grams.owner[first], weights=sums, minlength=len(grams.n_tokens))
 
 
 def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER, failure_weight: float = FAILURE_WEIGHT) -> DataFrame:
@@ -165,7 +211,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
         tokens, types = (int(answers.column(c).to_numpy().sum()) for c in ("tokens", "types"))
         own = counts[grams.where[0]]
         base = np.log10((own + 1) / (tokens + types + 1))
-        weights = _chances(grams, counts, tokens, types, answers.column("texts")[0].as_py(), failure_weight)
+        model = Automaton(grams, counts, tokens, types, answers.column("texts")[0].as_py(), failure_weight)
         first = grams.first[:-1]
         return pa.table({
             "doc_id": table.column("doc_id"),
@@ -174,7 +220,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
             "n_known": np.add.reduceat((own > 0).astype(np.int64), first),
             "train_tokens": np.full(len(first), tokens),
             "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(weights, first),
+            "score": model.scores(),
         })
 
     asked = dealt.groupBy("block").applyInArrow(ask, "part long, block long, texts long, keys binary, counts binary")
