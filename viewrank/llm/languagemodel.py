@@ -14,14 +14,14 @@ backoff automaton, and one walk over each text gives its score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.llm.textarrays import CHUNK_BYTES, Texts, hash_spans, mix
+from viewrank.llm.textarrays import CHUNK_BYTES, Texts, hash_spans, mix, release_memory
 
 ORDER = 3
 # Weight of the shorter context's probability, in occurrences.
@@ -38,7 +38,11 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_toke
 
 
 class Grams:
-    """The n-grams of a block of texts; the last bit of a key is 0 for single tokens."""
+    """The n-grams of a block of texts, with a 64-bit key for each.
+
+    The last bit of a key is 0 for single tokens. Keys of longer n-grams end in
+    the byte 1: they are by far the most, and 56 bits tell enough of them apart.
+    """
 
     def __init__(self, texts: list[bytes], order: int):
         hashes, counts = [], []
@@ -64,29 +68,50 @@ class Grams:
         # Level k has, for each token, the key of the k tokens that end there;
         # before the text stands BEGIN, as often as needed.
         place = np.arange(len(owner)) - self.first[owner]
-        self.levels = [mix(tokens) & ~np.uint64(1)]
+        levels = [np.unique(mix(tokens) & ~np.uint64(1), return_inverse=True)]
         joined = tokens
         for k in range(1, order):
             before = np.full(len(tokens), BEGIN)
             before[k:] = np.where(place[k:] >= k, tokens[:-k], BEGIN) if k < len(tokens) else before[k:]
             joined = mix(joined * np.uint64(3) + before)
-            self.levels.append(joined | np.uint64(1))
-        self.keys, where = np.unique(np.concatenate(self.levels), return_inverse=True)
-        self.where = where.reshape(order, -1)
+            levels.append(np.unique(joined & ~np.uint64(255) | np.uint64(1), return_inverse=True))
+        self.keys, where = np.unique(np.concatenate([keys for keys, _ in levels]), return_inverse=True)
+        ends = np.cumsum([len(keys) for keys, _ in levels])[:-1]
+        self.where = np.stack([part.astype(np.int32)[own] for part, (_, own) in zip(np.split(where, ends), levels)])
         self.owner, self.place = owner, place
 
 
-def _pack(counts: np.ndarray) -> bytes:
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _decompress(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
     """Counts as one byte each; from 255 on, the count itself follows after all bytes."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
+    return _compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes())
 
 
-def _unpack(data: bytes, n: int) -> np.ndarray:
+def _unpack_counts(data: bytes, n: int) -> np.ndarray:
+    data = _decompress(data)
     counts = np.frombuffer(data, np.uint8, n).astype(np.int64)
     counts[counts == 255] = np.frombuffer(data, "<u8", offset=n)
     return counts
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as the gaps between them: first the lowest byte of every gap, at last the highest ones, which are nearly all 0."""
+    gaps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return _compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(_decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view("<u8").ravel(), dtype=np.uint64)
+
+
 def _range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of the equal hash ranges begins in ascending keys, and the end."""
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
@@ -150,6 +175,13 @@ class Automaton:
         return np.bincount(grams.owner[first], weights=sums, minlength=len(grams.n_tokens))
 
 
+def _released(work: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    """What ``work`` returns, after its memory went back to the system."""
+    result = work(*tables)
+    release_memory()
+    return result
+
+
 def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER, failure_weight: float = FAILURE_WEIGHT) -> DataFrame:
     """Score every text with a model learned from the rows where ``held_out`` is false.
 
@@ -175,24 +207,25 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
     def ask(table: pa.Table) -> pa.Table:
         grams = Grams(block_texts(table), order)
         learned = ~table.column("held_out").to_numpy()
-        used = grams.where[:, learned[grams.owner]]
-        counts = np.bincount(used.ravel(), minlength=len(grams.keys))
+        used = learned[grams.owner]
+        counts = sum(np.bincount(level[used], minlength=len(grams.keys)) for level in grams.where)
         bounds = _range_bounds(grams.keys, ranges)
         return pa.table({
             "part": np.arange(ranges),
             "block": np.full(ranges, table.column("block")[0].as_py()),
             "texts": np.full(ranges, learned.sum()),
-            "keys": pa.array([grams.keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+            "keys": pa.array([_pack_keys(grams.keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+            "counts": pa.array([_pack_counts(counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-        keys, where = np.unique(np.concatenate(asked), return_inverse=True)
-        sent = np.concatenate([_unpack(c, len(a)) for c, a in zip(table.column("counts").to_pylist(), asked)])
-        totals = np.bincount(where, weights=sent, minlength=len(keys)).astype(np.int64)
+        asked = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
+        keys = np.unique(np.concatenate(asked))
+        where = [np.searchsorted(keys, a).astype(np.int32) for a in asked]
+        totals = np.zeros(len(keys), np.int64)
+        for w, c in zip(where, table.column("counts").to_pylist()):
+            totals[w] += _unpack_counts(c, len(w))  # a block names each key once
         single = totals[(keys & np.uint64(1)) == 0]
-        ends = np.append(0, np.cumsum([len(a) for a in asked]))
         rows = len(asked)
         return pa.table({
             "block": table.column("block"),
@@ -200,14 +233,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
             "tokens": np.full(rows, single.sum()),
             "types": np.full(rows, (single > 0).sum()),
             "texts": np.full(rows, table.column("texts").to_numpy().sum()),
-            "totals": pa.array([_pack(totals[where[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+            "totals": pa.array([_pack_counts(totals[w]) for w in where], pa.binary()),
         })
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block_texts(table), order)
         sizes = np.diff(_range_bounds(grams.keys, ranges))
         totals = answers.sort_by("part").column("totals").to_pylist()
-        counts = np.concatenate([_unpack(t, n) for t, n in zip(totals, sizes.tolist())]).astype(np.float64)
+        counts = np.concatenate([_unpack_counts(t, n) for t, n in zip(totals, sizes.tolist())]).astype(np.float64)
         tokens, types = (int(answers.column(c).to_numpy().sum()) for c in ("tokens", "types"))
         own = counts[grams.where[0]]
         base = np.log10((own + 1) / (tokens + types + 1))
@@ -223,6 +256,6 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
             "score": model.scores(),
         })
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "part long, block long, texts long, keys binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(answer, "block long, part long, tokens long, types long, texts long, totals binary")
-    return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, SCORES)
+    asked = dealt.groupBy("block").applyInArrow(lambda table: _released(ask, table), "part long, block long, texts long, keys binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(lambda table: _released(answer, table), "block long, part long, tokens long, types long, texts long, totals binary")
+    return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(lambda table, answers: _released(score, table, answers), SCORES)
