@@ -220,7 +220,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [_unpack_keys(k) for k in table.column("keys").to_pylist()]
-        keys = np.unique(np.concatenate(asked))
+        keys = np.sort(np.concatenate(asked))
+        keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
         where = [np.searchsorted(keys, a).astype(np.int32) for a in asked]
         totals = np.zeros(len(keys), np.int64)
         for w, c in zip(where, table.column("counts").to_pylist()):
