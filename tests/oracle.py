@@ -35,6 +35,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from viewrank.plans import intake, items, items_sql, leaderboard, leaderboard_sql, pages, pages_sql, topics, topics_sql
-from viewrank.plans import traffic, traffic_sql, visits, visits_sql
+from viewrank.plans import shoppers, shoppers_sql, traffic, traffic_sql, visitors, visitors_sql, visits, visits_sql
 
 CASES = [
     ("ingest_behavior", items.ingest_behavior, items_sql.INGEST_BEHAVIOR_SQL),
@@ -60,6 +60,12 @@ CASES = [
     ("duplicate_records", topics.duplicate_records, topics_sql.DUPLICATE_RECORDS_SQL),
     ("user_visits", visits.user_visits, visits_sql.USER_VISITS_SQL),
     ("purchase_funnel", visits.purchase_funnel, visits_sql.PURCHASE_FUNNEL_SQL),
+    ("user_profiles", shoppers.user_profiles, shoppers_sql.USER_PROFILES_SQL),
+    ("user_retention", shoppers.user_retention, shoppers_sql.USER_RETENTION_SQL),
+    ("rising_items", shoppers.rising_items, shoppers_sql.RISING_ITEMS_SQL),
+    ("abandoned_carts", shoppers.abandoned_carts, shoppers_sql.ABANDONED_CARTS_SQL),
+    ("page_moves", visitors.page_moves, visitors_sql.PAGE_MOVES_SQL),
+    ("login_alerts", visitors.login_alerts, visitors_sql.LOGIN_ALERTS_SQL),
     ("site_traffic", traffic.site_traffic, traffic_sql.SITE_TRAFFIC_SQL),
     ("crawler_share", traffic.crawler_share, traffic_sql.CRAWLER_SHARE_SQL),
 ]
