@@ -54,6 +54,7 @@ CASES = [
     ("consumer_lag", topics.consumer_lag, topics_sql.CONSUMER_LAG_SQL),
     ("records_after_commits", topics.records_after_commits, topics_sql.RECORDS_AFTER_COMMITS_SQL),
     ("current_leaderboard", leaderboard.current_leaderboard, leaderboard_sql.CURRENT_LEADERBOARD_SQL),
+    ("legacy_ranking_check", leaderboard.legacy_ranking_check, leaderboard_sql.LEGACY_RANKING_CHECK_SQL),
     ("reports_to_rows", leaderboard.reports_to_rows, leaderboard_sql.REPORTS_TO_ROWS_SQL),
     ("late_item_events", items.late_item_events, items_sql.LATE_ITEM_EVENTS_SQL),
     ("ranking_stability", pages.ranking_stability, pages_sql.RANKING_STABILITY_SQL),

@@ -8,6 +8,8 @@ leaves the table unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,35 @@ def reports_to_wide(rows: DataFrame) -> DataFrame:
     return flagged.select(
         "report_id", "emitted_at", "window_end", *WIDE_COLUMNS, "is_current", F.current_timestamp().alias("loaded_at")
     )
+
+
+def compare_rankings(legacy: DataFrame, ranked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per window, whether a legacy ranking in wide form agrees with the rebuilt one, and the first rank that doesn't.
+
+    ``counts`` holds the rebuilt counts of all URLs. The legacy job orders URLs
+    with equal views by chance, so any URL with the right count may stand at a rank, but only once.
+    """
+    urls = [F.col(f"url_{i}") for i in (1, 2, 3)]
+    places = [
+        F.struct(
+            F.lit(i).alias("rank"), url.alias("url"), F.col(f"views_{i}").alias("legacy_views"),
+            reduce(lambda a, b: a | b, [url.eqNullSafe(u) for u in urls[: i - 1]], F.lit(False)).alias("again"),
+        )
+        for i, url in enumerate(urls, 1)
+    ]
+    old = legacy.select("window_end", F.lit(True).alias("legacy"), F.inline(F.array(*places)))
+    known = old.join(counts.select("window_end", "url", F.col("view_count").alias("url_views")), ["window_end", "url"], "left")
+    both = known.join(ranked.select("window_end", "rank", "view_count"), ["window_end", "rank"], "full")
+    views = F.col("legacy_views")
+    same = (views == F.col("view_count")) & (views == F.col("url_views")) & ~F.col("again")
+    agrees = (views.isNull() & F.col("view_count").isNull()) | F.coalesce(same, F.lit(False))
+    windows = both.groupBy("window_end").agg(
+        F.max("legacy").alias("legacy"), F.max("view_count").alias("rebuilt"), F.min(F.when(~agrees, F.col("rank"))).alias("first")
+    )
+    status = (
+        F.when(F.col("legacy").isNull(), "only_rebuilt").when(F.col("rebuilt").isNull(), "only_legacy")
+        .when(F.col("first").isNull(), "equal").otherwise("different")
+    )
+    return windows.withColumn("status", status).select(
+        "window_end", "status", F.when(F.col("status") == "different", F.col("first")).alias("first_difference")
+    )

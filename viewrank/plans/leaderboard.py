@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.operators import leaderboard as board_ops
-from viewrank.operators.ranking import leaderboard_wide
+from viewrank.operators.ranking import leaderboard_wide, ranked_rows, top_n
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.plans import pages
 from viewrank.plans.tables import PAGE_LEADERBOARD, RANKING_REPORTS, read_table
@@ -43,6 +43,13 @@ def reports_to_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board_ops.reports_to_wide(reports_to_rows(spark, tables_dir))
 
 
+def legacy_ranking_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page window, whether its last legacy report agrees with the rebuilt ranking; a check before switching over."""
+    counts = pages.latest_page_counts(spark, tables_dir)
+    legacy = reports_to_leaderboard(spark, tables_dir).where("is_current")
+    return board_ops.compare_rankings(legacy, ranked_rows(top_n(counts, "url", pages.TOP_N), "url"), counts)
+
+
 def next_batch_id(board: DataFrame) -> int:
     """One more than every stored batch id (1 for an empty table)."""
     top = board.select(F.max("batch_id")).first()[0]
