@@ -5,11 +5,13 @@ import math
 import random
 from collections import Counter
 
-from viewrank.llm import repeats
-from viewrank.llm.repeats import remove_repeats
-from viewrank.llm.topk import top_k
+import numpy as np
 from pyspark.sql import functions as F
 
+from viewrank.llm import repeats, topk
+from viewrank.llm.repeats import remove_repeats
+from viewrank.llm.topk import search_blocks, top_k
+
 
 def plain(texts, length):
     data = [(t or "").encode() for t in texts]
@@ -94,3 +96,18 @@ def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (3, [2.0]), (3, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_k(vectors, F.col("vec_id") % 100 == 0).collect()] == [(0, 1, 3, 2 * 1024 * 1024)]
     assert top_k(vectors.where("vec_id > 9"), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_top_k_skips_blocks_that_cannot_hold_a_result(monkeypatch):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(0, 1000, (40, 16))
+    vectors = np.floor(np.repeat(centres, 250, axis=0) + rng.normal(0, 30, (10_000, 16)))[rng.permutation(10_000)]
+    ids = rng.permutation(10_000)
+    products, scored = topk._products, []
+    monkeypatch.setattr(topk, "_products", lambda a, b: scored.append(len(a) * len(b)) or products(a, b))
+    row, found, scores = search_blocks(ids, vectors, ids[:100], vectors[:100], 10)
+    assert sum(scored) < 100 * 10_000 / 4
+    every = (vectors[:100] @ vectors.T).astype(int)
+    for q in range(100):
+        want = sorted((-s, i) for s, i in zip(every[q].tolist(), ids.tolist()) if i != ids[q])[:10]
+        assert [(-s, i) for s, i in zip(scores[row == q].tolist(), found[row == q].tolist())] == want

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, a block of documents at a time.
 
-Each component of a vector is a term. Vectors are cut into blocks of
-neighbouring ids, and a block keeps the largest and smallest value of every
+Each component of a vector is a term. Vectors are put in an order where
+neighbours are alike and cut into blocks, and a block keeps the largest and smallest value of every
 term. For a query, their weighted sum bounds the score of all vectors in the
 block. A query visits blocks from the highest bound down, scores each through
 the block's forward index (its vectors side by side), and stops as soon as the
@@ -41,9 +41,30 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(whole(a) @ whole(b).T, LONG.min, LONG.max).astype(np.int64)
 
 
+def _alike(vectors: np.ndarray) -> np.ndarray:
+    """An order whose blocks hold vectors that are alike.
+
+    The vectors are halved again and again, between the small and the large
+    values of the component that varies most. Only the last block may be short.
+    """
+    order, parts = [np.arange(0)], [np.arange(len(vectors))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= BLOCK:
+            order.append(part)
+            continue
+        values = vectors[part]
+        with np.errstate(over="ignore", invalid="ignore"):
+            values = values[:, values.var(axis=0).argmax()]
+        half = -(-len(part) // BLOCK) // 2 * BLOCK
+        split = np.argpartition(values, half)
+        parts += [part[split[half:]], part[split[:half]]]
+    return np.concatenate(order)
+
+
 def search_blocks(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best vectors of each query, ties to the smaller id: query number, vector id and score."""
-    order = np.argsort(ids, kind="stable")
+    order = _alike(vectors)
     ids, vectors = ids[order], vectors[order]
     starts = np.arange(0, len(ids), BLOCK)
     largest, smallest = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
