@@ -55,6 +55,26 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in similarity.similar_documents(spark, docs).collect()} == want
 
 
+def test_texts_with_one_phrase_in_common_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    phrase = words(40)
+    texts = {i: " ".join(phrase + words(30)) for i in range(80)}
+    texts[80] = texts[3] + " end"
+    monkeypatch.setattr(similarity, "CELL_TOKENS", 500)
+    monkeypatch.setattr(similarity, "FREQUENT_TOKENS", 0)  # the phrase isn't known as frequent, so it joins all texts
+    compared, cells = [], similarity._cells
+
+    def counted(members):
+        compared.append(cells(members).count())
+        return cells(members)
+
+    monkeypatch.setattr(similarity, "_cells", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in similarity.similar_documents(spark, docs).collect()} == all_pairs(texts)
+    assert compared == [2]
+
+
 @pytest.mark.parametrize("percent", [50, 70, 75, 80, 85, 95])
 def test_linked_sets_have_an_equal_slot_that_counts(percent):
     rng = np.random.default_rng(6)

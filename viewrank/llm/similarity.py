@@ -2,7 +2,8 @@
 
 The join is exact. Each set's tokens are dealt into slots by their hash, more
 slots than two similar sets can differ in, so some slot of such sets is equal.
-Documents that have an equal slot form families. Within a family, similar
+Documents that have an equal slot form families; those too large for one task
+are split by their rarest tokens. Within a family, similar
 documents stand together in small groups, and a token-group matrix tells how
 many tokens of a document occur anywhere in a group. Only groups where that
 bound allows a link are opened and compared.
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrank.llm.components import components, stored
@@ -218,6 +219,42 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, ra
     return shown.groupBy("part").applyInArrow(meet, "a long, b long")
 
 
+def _large(members: DataFrame) -> DataFrame:
+    """The families that one task can't hold; each has many sets, so they are few."""
+    return members.groupBy("family").agg(F.sum("n_shingles").alias("tokens")).where(F.col("tokens") > CELL_TOKENS).select("family")
+
+
+def _split_up(spark: SparkSession, members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Split the families that are too large for one task by their rarest tokens.
+
+    Many texts with a phrase in common join families that hardly any two of
+    them are similar in. A set only links to others if these hold enough of its
+    tokens, and two linked sets share one among the first few of each, with
+    the rarest first. Sets without such a partner leave, the others form new
+    families. ``docs`` has the texts of all members.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches, "text"):
+            tokens, first = shingle_sets(texts, size)
+            sizes = np.diff(first)
+            owner = np.repeat(batch.column(0).to_numpy(), sizes)
+            columns = [pa.array(owner), pa.array(np.repeat(sizes, sizes)), pa.array(tokens.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n", "token"])
+
+    large = F.broadcast(_large(members))
+    chosen = members.join(large, "family")
+    texts = docs.join(chosen.select("doc_id", "set_id").hint("merge"), "doc_id").select("set_id", "text")
+    tokens = texts.mapInArrow(listed, "set_id long, n long, token long")
+    shared = tokens.withColumn("held", F.count("*").over(Window.partitionBy("token"))).where("held > 1")
+    of_set = Window.partitionBy("set_id")
+    placed = shared.withColumn("place", F.row_number().over(of_set.orderBy("held", "token"))).withColumn("n_shared", F.count("*").over(of_set))
+    leading = placed.where(F.expr(f"place <= n_shared - ({percent} * n + 99) div 100 + 1"))
+    met = leading.select("set_id", F.min("set_id").over(Window.partitionBy("token")).alias("least"))
+    found = components(spark, met).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    return members.join(large, "family", "left_anti").unionByName(chosen.drop("family").join(found, "set_id"))
+
+
 def _cells(members: DataFrame) -> DataFrame:
     """Deal families to cells that a task can hold: small ones together, large ones as pairs of parts.
 
@@ -329,6 +366,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = SHINGLE,
     families = components(spark, _meetings(docs, size, percent, frequent, ranges))
     one_each = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     members = stored(one_each.join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id"), "members")
+    if not _large(members).isEmpty():
+        docs = stored(docs.select("doc_id", "text").join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
+        members = stored(_split_up(spark, members, docs, size, percent), "members")
     linked = components(spark, _links(_cells(members), docs, size, percent))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group")
