@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts
-from viewrank.operators.ranking import rank_all, rank_in_window
+from viewrank.operators.ranking import rank_all, rank_in_window, top_n
 from viewrank.operators.windows import window_counts
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -119,3 +119,19 @@ def test_window_counts_reject_a_block_off_the_slide(spark):
     df = spark.createDataFrame(_rows(4, 10), ROW)
     with pytest.raises(ValueError):
         window_counts(df, "key", 600, 5, block=7)
+
+
+@pytest.mark.parametrize("size, slide, n", [(600, 5, 2), (3600, 300, 1), (60, 60, 3)])
+def test_leading_counts_rank_like_all_counts(spark, size, slide, n):
+    df = spark.createDataFrame(_rows(5), ROW).where("event_time IS NOT NULL")
+    every = window_counts(df, "key", size, slide, by=["partition"])
+    leading = window_counts(df, "key", size, slide, top=n, by=["partition"])
+    ranked = [sorted(map(str, top_n(counts, "key", n, by=["partition"]).select("partition", "window_end", "rank", "key", "view_count").collect())) for counts in (every, leading)]
+    assert ranked[0] == ranked[1] and ranked[0]
+
+
+def test_long_tail_of_a_window_is_not_ranked(spark):
+    rows = [(EPOCH + dt.timedelta(seconds=i % 600), f"/{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "event_time timestamp, key string")
+    leading = window_counts(df, "key", 600, 5, top=1)
+    assert leading.count() < window_counts(df, "key", 600, 5).count() / 50

@@ -79,7 +79,8 @@ def page_rank_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The ``n`` most requested URLs per window, counting every GET row however late."""
-    return ranked_rows(top_n(page_view_counts(spark, tables_dir), "url", n), "url")
+    counts = window_counts(filter_get_requests(spark, tables_dir), "url", SIZE, SLIDE, top=n)
+    return ranked_rows(top_n(counts, "url", n), "url")
 
 
 def get_requests_with_prior_max(spark: SparkSession, tables_dir: str) -> DataFrame:
