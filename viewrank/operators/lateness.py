@@ -34,9 +34,12 @@ def first_counted_end(slide: int, closes_after: int) -> Column:
     return ceil_to(_m_seconds() - (closes_after - 1), slide)
 
 
-def counts_after_close(rows: DataFrame, key: str, size: int, slide: int, closes_after: int) -> DataFrame:
-    """Counts per key and window, leaving a row out of windows with ``M >= E + closes_after``."""
-    return window_counts(rows, key, size, slide, first_end=first_counted_end(slide, closes_after))
+def counts_after_close(rows: DataFrame, key: str, size: int, slide: int, closes_after: int, top: int | None = None) -> DataFrame:
+    """Counts per key and window, leaving a row out of windows with ``M >= E + closes_after``.
+
+    ``top`` leaves out keys that are not among the first of a window, as in ``window_counts``.
+    """
+    return window_counts(rows, key, size, slide, first_end=first_counted_end(slide, closes_after), top=top)
 
 
 def windows_missed(size: int, slide: int, closes_after: int) -> Column:

@@ -94,9 +94,14 @@ def latest_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_after_close(rows, "url", SIZE, SLIDE, CLOSES_AFTER)
 
 
+def hot_pages_from(rows: DataFrame) -> DataFrame:
+    """The ranking of ``hot_pages`` for GET rows with ``prior_max``."""
+    return ranked_rows(top_n(counts_after_close(rows, "url", SIZE, SLIDE, CLOSES_AFTER, top=TOP_N), "url", TOP_N), "url")
+
+
 def hot_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most requested URLs per window under the one-minute lateness rule."""
-    return ranked_rows(top_n(latest_page_counts(spark, tables_dir), "url", TOP_N), "url")
+    return hot_pages_from(get_requests_with_prior_max(spark, tables_dir))
 
 
 def late_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
