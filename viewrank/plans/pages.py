@@ -151,7 +151,7 @@ def page_window_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _first_rankings(parsed: DataFrame) -> DataFrame:
     rows = ingest.filter_get_requests(parsed)
     first_end = ceil_to(epoch_seconds(F.col(M)) - (RANKS_AFTER - 1), SLIDE)
-    counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end)
+    counts = window_counts(rows, "url", SIZE, SLIDE, first_end=first_end, top=TOP_N)
     # Only windows whose ranking point was reached by some row are published.
     horizon = parsed.select(F.max("event_time")).scalar()
     published = counts.where(F.unix_seconds(F.col("window_end")) + RANKS_AFTER <= F.unix_seconds(horizon))
