@@ -171,9 +171,9 @@ def first_page_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranking_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per published window, which of its three ranks hold another URL in the last ranking than in the first."""
     parsed = with_prior_max(parsed_access(spark, tables_dir), "event_time", M)
-    final = counts_after_close(ingest.filter_get_requests(parsed), "url", SIZE, SLIDE, CLOSES_AFTER)
+    final = hot_pages_from(ingest.filter_get_requests(parsed))
     first = wide_rows(_first_rankings(parsed), "url", TOP_N).alias("first")
-    last = wide_rows(top_n(final, "url", TOP_N), "url", TOP_N).alias("last")
+    last = wide_rows(final, "url", TOP_N).alias("last")
     ranks = range(1, TOP_N + 1)
     moved = [(~F.col(f"first.url_{i}").eqNullSafe(F.col(f"last.url_{i}"))).alias(f"rank_{i}_moved") for i in ranks]
     compared = first.join(last, "window_end", "left").select("window_end", *moved)
