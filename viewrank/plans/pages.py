@@ -214,6 +214,6 @@ def windowed_top_n(
         key, field = "url", "method"
     else:
         raise ValueError(f"unknown source {source!r}")
-    counts = window_counts(rows.where(F.col(field) == F.lit(value)), key, size, slide)
+    counts = window_counts(rows.where(F.col(field) == F.lit(value)), key, size, slide, top=n)
     ranked = top_n(counts, key, n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), F.col(key).cast("string").alias("key"), "view_count")
