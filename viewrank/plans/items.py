@@ -61,7 +61,7 @@ def item_rank_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_items_from(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` page-viewed items per sliding hour of a parsed behaviour table."""
-    counts = window_counts(ingest.filter_page_views(behavior), "item_id", SIZE, SLIDE)
+    counts = window_counts(ingest.filter_page_views(behavior), "item_id", SIZE, SLIDE, top=n)
     return ranked_rows(top_n(counts, "item_id", n), "item_id")
 
 
