@@ -73,8 +73,7 @@ def hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_items_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot items ranking for each of pv, cart, fav and buy, in one pass."""
     rows = ingest_behavior(spark, tables_dir).where(F.col("behavior").isin(*BEHAVIORS))
-    counts = window_counts(rows.withColumn("key", F.struct("behavior", "item_id")), "key", SIZE, SLIDE)
-    counts = counts.select(F.col("key.behavior").alias("behavior"), F.col("key.item_id").alias("item_id"), "window_end", "view_count")
+    counts = window_counts(rows, "item_id", SIZE, SLIDE, top=TOP_N, by=["behavior"])
     return ranked_rows(top_n(counts, "item_id", TOP_N, by=["behavior"]), "item_id", by=["behavior"])
 
 
