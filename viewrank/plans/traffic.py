@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.timing import epoch_seconds, pane_start, to_time
+from viewrank.operators.ranking import top_n
 from viewrank.operators.windows import window_counts
 from viewrank.plans.pages import SIZE, SLIDE, filter_get_requests
 
@@ -38,8 +39,8 @@ def crawler_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A high share warns that one crawler decides the window's page ranking.
     """
-    per_ip = window_counts(filter_get_requests(spark, tables_dir), "ip", SIZE, SLIDE)
-    busiest = F.min(F.struct((-F.col("view_count")).alias("less"), "ip"))
-    windows = per_ip.groupBy("window_end").agg(busiest.alias("top"), F.sum("view_count").alias("requests"))
-    counted = windows.select("window_end", "top.ip", (-F.col("top.less")).alias("ip_requests"), "requests")
+    rows = filter_get_requests(spark, tables_dir)
+    busiest = top_n(window_counts(rows, "ip", SIZE, SLIDE, top=1), "ip", 1).withColumnRenamed("view_count", "ip_requests")
+    whole = window_counts(rows.withColumn("site", F.lit(True)), "site", SIZE, SLIDE).withColumnRenamed("view_count", "requests")
+    counted = busiest.join(whole, "window_end").select("window_end", "ip", "ip_requests", "requests")
     return counted.withColumn("share", F.col("ip_requests") / F.col("requests"))
