@@ -121,7 +121,10 @@ def compare_rankings(legacy: DataFrame, ranked: DataFrame, counts: DataFrame) ->
         for i, url in enumerate(urls, 1)
     ]
     old = legacy.select("window_end", F.lit(True).alias("legacy"), F.inline(F.array(*places)))
-    known = old.join(counts.select("window_end", "url", F.col("view_count").alias("url_views")), ["window_end", "url"], "left")
+    # At most three places for each window, so that no task has to send the counts of all URLs.
+    reported = F.broadcast(old.select("window_end", "url").distinct())
+    views_of = counts.join(reported, ["window_end", "url"], "left_semi").select("window_end", "url", F.col("view_count").alias("url_views"))
+    known = old.join(views_of, ["window_end", "url"], "left")
     both = known.join(ranked.select("window_end", "rank", "view_count"), ["window_end", "rank"], "full")
     views = F.col("legacy_views")
     same = (views == F.col("view_count")) & (views == F.col("url_views")) & ~F.col("again")

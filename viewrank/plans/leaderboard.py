@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.operators import leaderboard as board_ops
-from viewrank.operators.ranking import leaderboard_wide, ranked_rows, top_n
+from viewrank.operators.lateness import counts_after_close
+from viewrank.operators.ranking import leaderboard_wide
 from viewrank.operators.sinks import LeaderboardTable
 from viewrank.plans import pages
 from viewrank.plans.tables import PAGE_LEADERBOARD, RANKING_REPORTS, read_table
@@ -45,9 +46,10 @@ def reports_to_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_ranking_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page window, whether its last legacy report agrees with the rebuilt ranking; a check before switching over."""
-    counts = pages.latest_page_counts(spark, tables_dir)
+    rows = pages.get_requests_with_prior_max(spark, tables_dir)
+    counts = counts_after_close(rows, "url", pages.SIZE, pages.SLIDE, pages.CLOSES_AFTER)
     legacy = reports_to_leaderboard(spark, tables_dir).where("is_current")
-    return board_ops.compare_rankings(legacy, ranked_rows(top_n(counts, "url", pages.TOP_N), "url"), counts)
+    return board_ops.compare_rankings(legacy, pages.hot_pages_from(rows), counts)
 
 
 def next_batch_id(board: DataFrame) -> int:
