@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewrank.session import settings
 from viewrank.sources.topics import archive_stream
+from viewrank.streaming import pagewindows
 from viewrank.streaming.pages import HotPagesStream, PageCountsStream
 
 DAY = dt.datetime(2015, 5, 17, tzinfo=dt.timezone.utc)
@@ -95,3 +97,17 @@ def test_count_changes(spark, trace, tmp_path):
     counts = job.latest_counts()
     # In one micro-batch nothing is late yet, so all 26 requests count in all their windows.
     assert counts.agg(F.sum("view_count")).first()[0] == 26 * 120
+
+
+def test_leaders_of_all_frames_together(monkeypatch):
+    """A task passes on n URLs for each window, however many frames its counts come in."""
+    monkeypatch.setattr(pagewindows, "COMPARED", 4)
+    rows = [(5 * (i % 7), 5 * (i % 7) + 20, f"/{i:02d}", 1 + i * i % 11) for i in range(40)]
+    counts = pd.DataFrame(rows, columns=pagewindows.COUNT_COLUMNS).assign(**dict.fromkeys(pagewindows.LATE_COLUMNS))
+    found = defaultdict(list)
+    for frame in pagewindows.leading((counts[i:i + 3] for i in range(0, 40, 3)), 5, 2):
+        for r in frame.itertuples():
+            for end in range(r.first_end, r.last_end + 1, 5):
+                found[end].append((-r.view_count, r.url))
+    for end in range(0, 55, 5):
+        assert sorted(found[end]) == sorted((-n, url) for first, last, url, n in rows if first <= end <= last)[:2]

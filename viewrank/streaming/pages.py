@@ -30,7 +30,7 @@ from viewrank.operators.sinks import LeaderboardTable
 from viewrank.plans.pages import late_lines
 from viewrank.session import settings
 from viewrank.streaming.batches import AT_ONCE, read_batch, read_batches, run_until_idle, write_batch, write_text_batch
-from viewrank.streaming.pagewindows import COUNTS, RANKED, window_counts_stream, window_rankings_stream
+from viewrank.streaming.pagewindows import COUNTS, RANKED, each_window, window_counts_stream, window_rankings_stream
 
 SIZE = 600
 SLIDE = 5
@@ -159,10 +159,12 @@ class PageCountsStream:
             )
         run_until_idle([query])
 
+    def _changes(self) -> DataFrame:
+        return read_batches(self.spark, self.path, COUNTS).select("url", "first_end", "last_end", "view_count", "batch_id")
+
     def changelog(self) -> DataFrame:
         """Every count change of a URL in a window, with its micro-batch id."""
-        stored = read_batches(self.spark, self.path, COUNTS)
-        return stored.select("url", F.timestamp_seconds("window_end").alias("window_end"), "view_count", "batch_id")
+        return each_window(self._changes(), SLIDE).select("url", F.timestamp_seconds("window_end").alias("window_end"), "view_count", "batch_id")
 
     def latest_counts(self) -> DataFrame:
         """Per URL and window, the last emitted count."""

@@ -2,12 +2,13 @@
 
 Two stateful steps follow each other in one query:
 
-* ``UrlPanes`` has one state row for each URL: how many requests fell into each
-  slide of event time (a pane). A window's count is a sum of panes, so a request
-  changes one number, not one for each of its windows. The step decides
+* ``UrlPanes`` has one state row for each ten minutes of a group of URLs: how many
+  requests fell into each slide of event time (a pane). A window's count is a sum
+  of panes, so a request changes one number, not one for each of its windows.
+  Neighbouring windows with the same count are given as one row. The step decides
   once for every request whether it counts or is too late for all its windows.
 * ``WindowRankings`` has one state row for the windows of ten minutes: their
-  leading URLs. It gets only the leaders of each batch, because counts never
+  leading URLs. It gets only the leaders of each batch and task, because counts never
   fall. Timers publish a window's first ranking and remove it at last.
 
 Both steps judge by ``M``, the largest event time of all parsed records in
@@ -27,12 +28,17 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 LATE_COLUMNS = ["topic", "partition", "offset", "ip", "user_id", "second"]
 LATE = "topic string, partition int, offset long, ip string, user_id string, second long"
-COUNTS = f"window_end long, url string, view_count long, {LATE}"
+# One count holds for all windows from ``first_end`` to ``last_end``.
+COUNT_COLUMNS = ["first_end", "last_end", "url", "view_count"]
+COUNTS = f"first_end long, last_end long, url string, view_count long, {LATE}"
 RANKED = f"window_end long, revision int, rank int, url string, view_count long, {LATE}"
 
 # Groups that URLs are dealt to; at most so many tasks can count. A stream keeps the number it began with.
 URL_GROUPS = 256
 
+# Rows of COUNTS that are compared at once; each may stand for all windows of a request.
+COMPARED = 50_000
+
 # Before any event time is known, nothing is late.
 NEVER = -(1 << 62)
 
@@ -51,7 +57,7 @@ def _frame(columns: dict, schema: str) -> pd.DataFrame:
 class UrlPanes(StatefulProcessor):
     """Counts the requests of a group of URLs; gives the window counts they change, and the late requests."""
 
-    # Numbers URLs within a call: a pane's or window's place is URL number * SPAN + second.
+    # A pane's or window's place is URL number * SPAN + second.
     SPAN = 1 << 40
 
     def __init__(self, size: int, slide: int, closes_after: int):
@@ -59,77 +65,112 @@ class UrlPanes(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.panes = handle.getMapState("panes", "url string", "starts array<long>, counts array<long>")
+        self.panes = handle.getMapState("blocks", "block long", "url array<string>, start array<long>, requests array<long>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         m = _event_second(timerValues)
-        numbers: dict[str, int] = {}
         new = []
         for frame in rows:
-            starts = frame["second"].to_numpy() // self.slide * self.slide
+            starts = frame["second"] // self.slide * self.slide
             late = starts + self.size + self.closes_after <= m
             if late.any():
                 found = frame[late]
-                yield _frame({"window_end": -found["second"], "url": found["url"]} | {c: found[c] for c in LATE_COLUMNS}, COUNTS)
-            urls = np.array([numbers.setdefault(url, len(numbers)) for url in frame.loc[~late, "url"]], np.int64)
-            new.append(np.unique(urls * self.SPAN + starts[~late], return_counts=True))
-        if not numbers:
+                yield _frame({"first_end": -found["second"], "last_end": -found["second"], "url": found["url"]} | {c: found[c] for c in LATE_COLUMNS}, COUNTS)
+            new.append(pd.DataFrame({"url": frame["url"], "start": starts})[~late].value_counts().rename("requests").reset_index())
+        new = pd.concat(new).assign(new=True)
+        if new.empty:
             return
-        places, counts = (list(x) for x in zip(*new))
-        changed = np.unique(np.concatenate(places))
-        for url, number in numbers.items():
-            if before := self.panes.getValue((url,)):
-                places.append(number * self.SPAN + np.array(before[0], np.int64))
-                counts.append(np.array(before[1], np.int64))
-        places, which = np.unique(np.concatenate(places), return_inverse=True)
-        counts = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
-
-        ends = np.unique(changed[:, None] + np.arange(self.slide, self.size + 1, self.slide))
-        number, second = self._split(ends)
-        still_open = second + self.closes_after > m
-        ends, number, second = ends[still_open], number[still_open], second[still_open]
-        totals = np.append(0, np.cumsum(counts))
-        views = totals[np.searchsorted(places, ends)] - totals[np.searchsorted(places, ends - self.size)]
-        yield _frame({"window_end": second, "url": np.array(list(numbers), object)[number], "view_count": views}, COUNTS)
-
-        number, second = self._split(places)
-        needed = second + self.size + self.closes_after > m
-        number, second, counts = number[needed], second[needed], counts[needed]
-        bounds = np.searchsorted(number, np.arange(len(numbers) + 1))
-        for url, first, last in zip(numbers, bounds[:-1], bounds[1:]):
-            self.panes.updateValue((url,), (second[first:last].tolist(), counts[first:last].tolist()))
+        changed = set((new["start"] // self.size).unique().tolist())
+        held = {block for (block,) in self.panes.keys()}
+        near = held & {block + i for block in changed for i in (-1, 0, 1)}
+        before = [pd.DataFrame(dict(zip(("url", "start", "requests"), self.panes.getValue((block,))))) for block in near]
+        panes = pd.concat([new, *(x.assign(new=False) for x in before)]).groupby(["url", "start"], as_index=False).agg({"requests": "sum", "new": "any"})
+        yield self._changes(panes, m)
+
+        block = panes["start"] // self.size
+        for number, found in panes[block.isin(changed)].groupby(block):
+            self.panes.updateValue((number,), tuple(found[c].tolist() for c in ("url", "start", "requests")))
         if next(iter(self.handle.listTimers()), None) is None:
-            self._wake(int(second.max()))
-
-    def _split(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            self._wake(min(held | changed))
+
+    def _changes(self, panes: pd.DataFrame, m: int) -> pd.DataFrame:
+        """The counts of all open windows that a new pane lies in: a pane adds to them from its own end on, for ``size`` seconds."""
+        numbers, urls = pd.factorize(panes["url"])
+        enters = numbers * self.SPAN + panes["start"].to_numpy() + self.slide
+        requests, new = panes["requests"].to_numpy(), panes["new"].to_numpy().astype(np.int64)
+        places, which = np.unique(np.concatenate([enters, enters + self.size]), return_inverse=True)
+        views, touched = (np.cumsum(np.bincount(which, np.concatenate([x, -x])).astype(np.int64))[:-1] for x in (requests, new))
         number = (places + self.SPAN // 2) // self.SPAN
-        return number, places - number * self.SPAN
+        first, last = places[:-1] - number[:-1] * self.SPAN, places[1:] - number[:-1] * self.SPAN - self.slide
+        first = np.maximum(first, ((m - self.closes_after) // self.slide + 1) * self.slide)
+        given = (touched > 0) & (first <= last)
+        return _frame({"first_end": first[given], "last_end": last[given], "url": urls.to_numpy()[number[:-1][given]], "view_count": views[given]}, COUNTS)
+
+    def _closes(self, block: int) -> int:
+        return (block + 2) * self.size - self.slide + self.closes_after
 
-    def _wake(self, last_start: int) -> None:
-        self.handle.registerTimer((last_start + self.size + self.closes_after) * 1000)
+    def _wake(self, block: int) -> None:
+        self.handle.registerTimer(self._closes(block) * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        """Forget the URLs without a pane in an open window."""
+        """Forget the panes that lie in no open window."""
         m = _event_second(timerValues)
-        last = {url: held[0][-1] for (url,), held in self.panes.iterator()}
-        gone = [url for url, start in last.items() if start + self.size + self.closes_after <= m]
-        for url in gone:
-            self.panes.removeKey((url,))
-            del last[url]
-        if last:
-            self._wake(max(last.values()))
+        held = {block for (block,) in self.panes.keys()}
+        gone = {block for block in held if self._closes(block) <= m}
+        for block in gone:
+            self.panes.removeKey((block,))
+        if held - gone:
+            self._wake(min(held - gone))
         return iter(())
 
     def close(self) -> None:
         pass
 
 
-def leading(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
-    """Of each frame of COUNTS, the n URLs with the highest counts of each window, and all late requests."""
+def _leaders(counts: pd.DataFrame, slide: int, n: int) -> pd.DataFrame:
+    """The n URLs with the highest counts of each window, in the same columns."""
+    counts = counts.sort_values("first_end")
+    first, after, views = (counts[c].to_numpy(np.int64) for c in ("first_end", "last_end", "view_count"))
+    after = after + slide
+    # Between two neighbouring bounds, all windows have the same counts.
+    bounds = np.unique(np.concatenate([first, after]))
+    first, after = np.searchsorted(bounds, first), np.searchsorted(bounds, after)
+    # A count that n others of a window exceed can't lead there; most rows are below that in all their windows.
+    least = np.zeros(len(bounds), np.int64)
+    level = 1
+    while level <= views.max():
+        high = views >= level
+        reached = np.cumsum(np.bincount(first[high], minlength=len(bounds)) - np.bincount(after[high], minlength=len(bounds)))
+        least[reached >= n] = level
+        level *= 2
+    able = views >= np.minimum.reduceat(least, np.stack([first, after], 1).ravel())[::2]
+    first, length, which = first[able], (after - first)[able], np.flatnonzero(able)
+    row = np.repeat(np.arange(len(which)), length)
+    place = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+    could = views[which[row]] >= least[place]
+    row, place = which[row[could]], place[could]
+    order = np.lexsort((pd.factorize(counts["url"], sort=True)[0][row], -views[row], place))
+    row, place = row[order], place[order]
+    rank = np.arange(len(place)) - np.searchsorted(place, place)
+    row, place = row[rank < n], place[rank < n]
+    return counts.iloc[row].assign(first_end=bounds[place], last_end=bounds[place + 1] - slide)
+
+
+def leading(frames: Iterator[pd.DataFrame], slide: int, n: int) -> Iterator[pd.DataFrame]:
+    """Of the rows of COUNTS in a task, the n URLs with the highest counts of each window, and all late requests."""
+    best, waiting, rows = [], [], 0
     for frame in frames:
         late = frame["view_count"].isna()
-        best = frame[~late].sort_values(["view_count", "url"], ascending=[False, True]).groupby("window_end").head(n)
-        yield pd.concat([best, frame[late]]) if late.any() else best
+        if late.any():
+            yield frame[late]
+        waiting.append(frame.loc[~late, COUNT_COLUMNS])
+        rows += len(waiting[-1])
+        if rows >= COMPARED:
+            best, waiting, rows = [_leaders(pd.concat(best + waiting), slide, n)], [], 0
+    if rows:
+        best = [_leaders(pd.concat(best + waiting), slide, n)]
+    for found in best:
+        yield _frame(dict(found.items()), COUNTS)
 
 
 class WindowRankings(StatefulProcessor):
@@ -211,7 +252,7 @@ def window_counts_stream(parsed: DataFrame, size: int, slide: int, closes_after:
     """Rows of COUNTS for a stream of parsed access-log records.
 
     Each request changes the counts of its open windows, which are given with
-    their new value; ``view_count`` is null for a request that is too late for all of them.
+    their new value (``each_window`` gives a row for each); ``view_count`` is null for a request that is too late for all of them.
     Records of other methods move event time, but don't count.
     """
     timed = parsed.withWatermark("event_time", "0 seconds").where(_still_after(F.col("method") == "GET"))
@@ -221,8 +262,13 @@ def window_counts_stream(parsed: DataFrame, size: int, slide: int, closes_after:
     return grouped.groupBy("group").transformWithStateInPandas(UrlPanes(size, slide, closes_after), COUNTS, "append", "eventTime")
 
 
+def each_window(counts: DataFrame, slide: int) -> DataFrame:
+    """Rows of COUNTS with one row, and its ``window_end``, for each window."""
+    return counts.withColumn("window_end", F.explode(F.sequence("first_end", "last_end", F.lit(slide)))).drop("first_end", "last_end")
+
+
 def window_rankings_stream(parsed: DataFrame, size: int, slide: int, n: int, ranks_after: int, closes_after: int) -> DataFrame:
     """Rows of RANKED: every published ranking of every window, and the requests too late for all windows (rank null)."""
-    counts = window_counts_stream(parsed, size, slide, closes_after).mapInPandas(lambda frames: leading(frames, n), COUNTS)
-    grouped = counts.withColumn("group", F.floor(F.col("window_end") / size))
+    counts = window_counts_stream(parsed, size, slide, closes_after).mapInPandas(lambda frames: leading(frames, slide, n), COUNTS)
+    grouped = each_window(counts, slide).withColumn("group", F.floor(F.col("window_end") / size))
     return grouped.groupBy("group").transformWithStateInPandas(WindowRankings(n, ranks_after, closes_after), RANKED, "append", "eventTime")
