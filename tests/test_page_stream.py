@@ -97,6 +97,8 @@ def test_count_changes(spark, trace, tmp_path):
     counts = job.latest_counts()
     # In one micro-batch nothing is late yet, so all 26 requests count in all their windows.
     assert counts.agg(F.sum("view_count")).first()[0] == 26 * 120
+    # Windows with the same count share a row, so that a request doesn't write one for each of its windows.
+    assert spark.read.parquet(str(tmp_path / "out" / "changes")).count() <= 2 * 26
 
 
 def test_leaders_of_all_frames_together(monkeypatch):

@@ -168,4 +168,14 @@ class PageCountsStream:
 
     def latest_counts(self) -> DataFrame:
         """Per URL and window, the last emitted count."""
-        return self.changelog().groupBy("url", "window_end").agg(F.max_by("view_count", "batch_id").alias("view_count"))
+        # Where one micro-batch alone has changed a URL's counts, they are the last ones; only the others are compared window by window.
+        span = F.explode(F.sequence(F.floor(F.col("first_end") / SIZE), F.floor(F.col("last_end") / SIZE)))
+        parts = self._changes().withColumn("span", span).withColumns({
+            "first_end": F.greatest("first_end", F.col("span") * SIZE),
+            "last_end": F.least("last_end", F.col("span") * SIZE + SIZE - SLIDE),
+        })
+        together = Window.partitionBy("url", "span")
+        parts = parts.withColumn("alone", F.min("batch_id").over(together) == F.max("batch_id").over(together))
+        alone = each_window(parts.where("alone"), SLIDE).select("url", "window_end", "view_count")
+        others = each_window(parts.where("NOT alone"), SLIDE).groupBy("url", "window_end").agg(F.max_by("view_count", "batch_id").alias("view_count"))
+        return alone.unionByName(others).select("url", F.timestamp_seconds("window_end").alias("window_end"), "view_count")
