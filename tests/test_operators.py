@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
+from viewrank.operators import copies
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
@@ -135,3 +136,20 @@ def test_long_tail_of_a_window_is_not_ranked(spark):
     df = spark.createDataFrame(rows, "event_time timestamp, key string")
     leading = window_counts(df, "key", 600, 5, top=1)
     assert leading.count() < window_counts(df, "key", 600, 5).count() / 50
+
+
+def test_copies_are_found_by_short_digests(spark, monkeypatch):
+    """What is sent and stored for each record doesn't grow with its payload, and is 16 bytes."""
+    stored = []
+
+    def noted(rows, *order):
+        stored.extend(r["n"] for r in rows.selectExpr("octet_length(content) AS n").collect())
+        return ordered_parts(rows, *order)
+
+    monkeypatch.setattr(copies, "ordered_parts", noted)
+    contents = [(None, b"a" * 999), (b"", b"a" * 999), (None, b"a" * 999), (b"a", b"b"), (b"", b"a" * 999), (b"ab", b""), (None, b"a" * 999)]
+    rows = [(bytearray(k) if k is not None else None, bytearray(v), "t", 0, i) for i, (k, v) in enumerate(contents)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    found = {(r["offset"], r["previous_offset"]) for r in copies.duplicate_records(records).collect()}
+    assert found == {(2, 0), (4, 1), (6, 2)}
+    assert stored == [16] * 6

@@ -16,11 +16,12 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     """Records whose key and value already occur at a smaller offset of their partition.
 
     ``previous_offset`` is the largest such offset. Null and empty values are
-    no copies of each other. Contents are compared by SHA-256, so long
-    payloads don't travel. Equal contents may spread over several parts; the
+    no copies of each other. Contents are compared by the first 128 bits of a
+    SHA-256, so long payloads don't travel. Equal contents may spread over several parts; the
     first row of a part looks at the last row of the part before it.
     """
-    content = F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256))
+    both = F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256))
+    content = F.substring(F.unhex(F.sha2(both, 256)), 1, 16)
     rows = records.where(F.octet_length("value") > 0).select(*POSITION, content.alias("content"))
     same = ["topic", "partition", "content"]
     placed = ordered_parts(rows, *same, "offset")
