@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from viewrank.operators import copies
+from viewrank import session
+from viewrank.operators import copies, visits
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
@@ -153,3 +154,15 @@ def test_copies_are_found_by_short_digests(spark, monkeypatch):
     found = {(r["offset"], r["previous_offset"]) for r in copies.duplicate_records(records).collect()}
     assert found == {(2, 0), (4, 1), (6, 2)}
     assert stored == [16] * 6
+
+
+def test_visits_take_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i % 7, "pv", start + dt.timedelta(minutes=20 * i)) for i in range(195)]
+    behavior = spark.createDataFrame(rows, "user_id long, behavior string, event_time timestamp")
+    partitions = session.partitions_for(behavior)
+    assert partitions == 20 and session.partitions_for(behavior.limit(5)) == 8
+    found = visits.user_visits(behavior, 1800, partitions)
+    assert found.rdd.getNumPartitions() == 20
+    assert found.count() == 195  # a user's actions are 140 minutes apart

@@ -44,6 +44,18 @@ def local_session(app: str = "viewrank", cores: int = 8, shuffle_partitions: int
     return spark
 
 
+# Rows of a table for which one more partition is made.
+TASK_ROWS = 500_000
+
+
+def partitions_for(table: DataFrame) -> int:
+    """Partitions to deal the rows of a stored table to, so that a task's memory doesn't grow with the table.
+
+    Never fewer than the session's own number. File footers alone answer the count.
+    """
+    return max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // TASK_ROWS))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give the session other settings for a while, then put its own back."""
