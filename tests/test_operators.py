@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
 
+from oracle import data_dir
 from viewrank import session
 from viewrank.operators import copies, visits
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
 from viewrank.operators.windows import window_counts
+from viewrank.plans import pages, tables
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 ROW = T.StructType(
@@ -166,3 +169,13 @@ def test_visits_take_more_partitions_for_more_rows(spark, monkeypatch):
     found = visits.user_visits(behavior, 1800, partitions)
     assert found.rdd.getNumPartitions() == 20
     assert found.count() == 195  # a user's actions are 140 minutes apart
+
+
+def test_shuffles_of_a_larger_archive_begin_with_more_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    with session.settings(spark, {session.INITIAL_PARTITIONS: "1"}):
+        pages.leaderboard_wide(spark, data_dir("sf0.001")).explain()
+        wanted = session.partitions_for(tables.access_records(spark, data_dir("sf0.001")))
+    plan = capsys.readouterr().out
+    assert wanted > 8
+    assert {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)} == {wanted}

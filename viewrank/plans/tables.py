@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.operators.ingest import parse_access, parse_behavior
-from viewrank.session import configure
+from viewrank.session import configure, fit_shuffles
 from viewrank.sources.topics import read_archive
 
 BEHAVIOR_RECORDS = "behavior_records"
@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def behavior_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_archive(spark, table_path(tables_dir, BEHAVIOR_RECORDS))
+    return fit_shuffles(read_archive(spark, table_path(tables_dir, BEHAVIOR_RECORDS)))
 
 
 def access_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_archive(spark, table_path(tables_dir, ACCESS_RECORDS))
+    return fit_shuffles(read_archive(spark, table_path(tables_dir, ACCESS_RECORDS)))
 
 
 def parsed_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of a few bytes in a shuffle take up to fifty times as much memory when they are sorted.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 
@@ -45,7 +47,7 @@ def local_session(app: str = "viewrank", cores: int = 8, shuffle_partitions: int
 
 
 # Rows of a table for which one more partition is made.
-TASK_ROWS = 500_000
+TASK_ROWS = 200_000
 
 
 def partitions_for(table: DataFrame) -> int:
@@ -56,6 +58,20 @@ def partitions_for(table: DataFrame) -> int:
     return max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-table.count() // TASK_ROWS))
 
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def fit_shuffles(table: DataFrame) -> DataFrame:
+    """``table``, after letting the session's shuffles begin with as many partitions as it needs.
+
+    Adaptive execution merges small partitions, but never splits those of a
+    window or an aggregate, so a fixed number would let their memory grow with the table.
+    """
+    conf = table.sparkSession.conf
+    conf.set(INITIAL_PARTITIONS, max(int(conf.get(INITIAL_PARTITIONS, "1")), partitions_for(table)))
+    return table
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give the session other settings for a while, then put its own back."""
