@@ -179,3 +179,13 @@ def test_shuffles_of_a_larger_archive_begin_with_more_partitions(spark, monkeypa
     plan = capsys.readouterr().out
     assert wanted > 8
     assert {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)} == {wanted}
+
+
+def test_full_rankings_are_dealt_out_once(spark, capsys):
+    """Once the rows lie in rank order, numbering them moves none of them to another task."""
+    rows = [(EPOCH + dt.timedelta(seconds=5 * (i % 3)), f"k{i * 7 % 100:02}", i % 4) for i in range(100)]
+    counts = spark.createDataFrame(rows, "window_end timestamp, key string, view_count long")
+    ranked = rank_all(counts, "key")
+    ranked.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert {tuple(r) for r in ranked.collect()} == {tuple(r) for r in rank_in_window(counts, "key").collect()}

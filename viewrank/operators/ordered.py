@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from viewrank.session import written_once
 
-PART = "_part"
+PART, PLACE = "_part", "_place"
+# Places rise by one from row to row, so Parquet's second format stores next to nothing for them.
+AS_DIFFERENCES = {"parquet.writer.version": "PARQUET_2_0", f"parquet.enable.dictionary#{PLACE}": "false"}
+_ROW_IN_PART = (1 << 33) - 1  # the low bits of monotonically_increasing_id()
 
 
 def ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -26,3 +29,10 @@ def ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
     every later step reads the same ones.
     """
     return written_once(rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()), "ordered")
+
+
+def ordered_places(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """As ``ordered_parts``, with each part sorted, and ``_place``, the number of rows before a row in its part."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PART))
+    return written_once(placed.withColumns({PART: F.spark_partition_id(), PLACE: place}), "ordered", **AS_DIFFERENCES)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.operators.ordered import PART, ordered_parts
+from viewrank.operators.ordered import PART, PLACE, ordered_places
+from viewrank.session import written_once
 
 RANKED_COLUMNS = ["window_end", "rank", "view_count"]
 
@@ -27,16 +28,17 @@ def rank_in_window(counts: DataFrame, key: str, window_col: str = "window_end",
 def rank_all(counts: DataFrame, key: str) -> DataFrame:
     """The ranks of ``rank_in_window`` for every key, however many one window holds.
 
-    Rows are dealt to parts in rank order and numbered within each part; the
-    window's rows in earlier parts are added.
+    Rows are dealt to parts in rank order and numbered there, so they cross the
+    network once. A row's rank is its place, less that of the window's first row in
+    the part, plus the window's rows in earlier parts. These differences are stored, as
+    Spark then knows their size and can send them to all tasks instead of the ranked rows.
     """
-    placed = ordered_parts(counts, "window_end", F.desc("view_count"), key)
-    sizes = placed.groupBy("window_end", PART).agg(F.count("*").alias("_rows"))
+    placed = ordered_places(counts, "window_end", F.desc("view_count"), key)
+    found = placed.groupBy("window_end", PART).agg(F.count("*").alias("_rows"), F.min(PLACE).alias("_first"))
     earlier = Window.partitionBy("window_end").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("window_end", PART, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("window_end", PART).orderBy(F.desc("view_count"), key)
-    numbered = placed.withColumn("_number", F.row_number().over(within)).join(before, ["window_end", PART])
-    return numbered.select(*counts.columns, (F.col("_number") + F.col("_before")).alias("rank"))
+    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
+    shifts = written_once(found.select("window_end", PART, shift.alias("_shift")), "shifts")
+    return placed.join(shifts, ["window_end", PART]).select(*counts.columns, (F.col(PLACE) + F.col("_shift")).alias("rank"))
 
 
 def top_n(counts: DataFrame, key: str, n: int, window_col: str = "window_end", by: list[str] | None = None) -> DataFrame:

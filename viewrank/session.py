@@ -105,13 +105,13 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
-def written_once(rows: DataFrame, name: str) -> DataFrame:
+def written_once(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """``rows``, written to a new folder in the shared checkpoint folder and read from there.
 
     For values that another run of the same plan could give differently, such as
-    the parts that rows are dealt to: every later step sees the same ones.
+    the parts that rows are dealt to: every later step sees the same ones. ``options`` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
