@@ -10,14 +10,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from oracle import data_dir
 from viewrank import session
 from viewrank.operators import copies, visits
 from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
 from viewrank.operators.windows import window_counts
-from viewrank.plans import pages, tables
+from viewrank.plans import pages
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 ROW = T.StructType(
@@ -171,14 +170,15 @@ def test_visits_take_more_partitions_for_more_rows(spark, monkeypatch):
     assert found.count() == 195  # a user's actions are 140 minutes apart
 
 
-def test_shuffles_of_a_larger_archive_begin_with_more_partitions(spark, monkeypatch, capsys):
+def test_shuffles_of_a_larger_archive_begin_with_more_partitions(spark, monkeypatch, capsys, tmp_path):
+    # Made-up log lines.
+    lines = [(None, f"10.0.0.1 - - 02/03/2026:00:00:{i % 60:02} +0000 GET /{i}".encode(), "t", 0, i, EPOCH, 0) for i in range(400)]
+    records = spark.createDataFrame(lines, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records.write.parquet(f"{tmp_path}/access_records.parquet")
     monkeypatch.setattr(session, "TASK_ROWS", 20)
     with session.settings(spark, {session.INITIAL_PARTITIONS: "1"}):
-        pages.leaderboard_wide(spark, data_dir("sf0.001")).explain()
-        wanted = session.partitions_for(tables.access_records(spark, data_dir("sf0.001")))
-    plan = capsys.readouterr().out
-    assert wanted > 8
-    assert {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)} == {wanted}
+        pages.leaderboard_wide(spark, str(tmp_path)).explain()
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)) == {"20"}
 
 
 def test_full_rankings_are_dealt_out_once(spark, capsys):
