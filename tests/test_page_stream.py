@@ -113,3 +113,46 @@ def test_leaders_of_all_frames_together(monkeypatch):
                 found[end].append((-r.view_count, r.url))
     for end in range(0, 55, 5):
         assert sorted(found[end]) == sorted((-n, url) for first, last, url, n in rows if first <= end <= last)[:2]
+
+
+class HeldState(dict):
+    """State of one key, kept in memory."""
+
+    def getMapState(self, name, key_schema, value_schema):
+        return self
+
+    def keys(self):
+        return iter([*super().keys()])
+
+    getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
+
+    def listTimers(self):
+        return iter(())
+
+    def registerTimer(self, ms):
+        self.timer = ms
+
+
+class Reached:
+    def __init__(self, seconds: int):
+        self.seconds = seconds
+
+    def getCurrentWatermarkInMs(self) -> int:
+        return self.seconds * 1000
+
+
+def test_only_panes_of_open_windows_are_stored():
+    """A micro-batch of many hours leaves no more state than one of some minutes, and the next one goes on from it."""
+    panes, held = pagewindows.UrlPanes(600, 5, 61), HeldState()
+    panes.init(held)
+
+    def count(seconds, m):
+        frame = pd.DataFrame({"url": "/a", "second": seconds}).assign(**{c: None for c in pagewindows.LATE_COLUMNS if c != "second"})
+        found = pd.concat(panes.handleInputRows((0,), iter([frame]), Reached(m)))
+        return {end: r.view_count for r in found.itertuples() for end in range(r.first_end, r.last_end + 1, 5)}
+
+    first, last = range(600_000, 672_000, 60), 672_000 - 60
+    assert set(count(first, 0).values()) == set(range(1, 11))
+    assert len(held) == 2 and held.timer == 1000 * (671_400 + 595 + 61)
+    again = count([last + 1], last)
+    assert again == {end: sum(end - 600 <= s < end for s in (*first, last)) for end in range(last + 5, last + 601, 5)}

@@ -69,8 +69,9 @@ class UrlPanes(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         m = _event_second(timerValues)
-        new = []
+        new, reached = [], m
         for frame in rows:
+            reached = max(reached, int(frame["second"].max()))
             starts = frame["second"] // self.slide * self.slide
             late = starts + self.size + self.closes_after <= m
             if late.any():
@@ -87,11 +88,13 @@ class UrlPanes(StatefulProcessor):
         panes = pd.concat([new, *(x.assign(new=False) for x in before)]).groupby(["url", "start"], as_index=False).agg({"requests": "sum", "new": "any"})
         yield self._changes(panes, m)
 
+        # The next micro-batch begins with an M of at least ``reached``, so panes that lie in no open window by then aren't stored.
+        kept = {block for block in changed if self._closes(block) > reached}
         block = panes["start"] // self.size
-        for number, found in panes[block.isin(changed)].groupby(block):
+        for number, found in panes[block.isin(kept)].groupby(block):
             self.panes.updateValue((number,), tuple(found[c].tolist() for c in ("url", "start", "requests")))
-        if next(iter(self.handle.listTimers()), None) is None:
-            self._wake(min(held | changed))
+        if held | kept and next(iter(self.handle.listTimers()), None) is None:
+            self._wake(min(held | kept))
 
     def _changes(self, panes: pd.DataFrame, m: int) -> pd.DataFrame:
         """The counts of all open windows that a new pane lies in: a pane adds to them from its own end on, for ``size`` seconds."""
