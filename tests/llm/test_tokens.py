@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from viewrank.llm import simple8b
 from viewrank.llm.bytepairs import byte_pairs, encode_texts, round_trip_digests
 from viewrank.llm.tokenfiles import read_token_files, token_file_digests, write_token_files
-from viewrank.llm.wordtable import default_tokenizer, token_ids
+from viewrank.llm.wordtable import default_tokenizer, token_ids, word_tokenizer
 
 PARTS = ["the", "réeux", "Σας", "'s", "'ll", "I'm", " ", "  ", "\n", "\t ", "\r\n", " ", " ", "　", "\x85", "\x1c", " ", "“q”", "123", "٣", "aaaaaaa", "é", "́", "日本語", "🙂", "<|endoftext|>", "<|", "!!", "İ", "ﬁ", "a.b,c"]
 LINES = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
@@ -46,6 +46,18 @@ def test_ids_equal_the_library(texts):
     assert split(ids, lengths) == [x + [7] for x in library("word_bpe_49k.json", texts)]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_the_sign_after_it(monkeypatch):
+    path, asked = default_tokenizer("word_bpe_49k.json"), []
+    table = word_tokenizer(path)
+    encode = table.encode
+    monkeypatch.setattr(table, "encode", lambda words: asked.extend(words) or encode(words))
+    table.clear()
+    texts = ["Mended, mended. MENDED! mended", "a<|endoftext|>b A<|EndOfText|>B", "it's IT'S,"]
+    ids, lengths = token_ids(path, [t.encode() for t in texts], 7)
+    assert split(ids, lengths) == [x + [7] for x in library("word_bpe_49k.json", texts)]
+    assert sum(w.lower() == b"mended" for w in asked) == 1 and len(asked) == 1 + 3 + 2 + 1
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=300), st.integers(1, 40))
 def test_packed_words_round_trip(values, times):
