@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import types as T
 
 from viewrank import session
-from viewrank.operators import copies, visits
+from viewrank.operators import copies, ranking, visits
 from viewrank.operators.arrival import with_prior_max
-from viewrank.operators.ordered import ordered_parts
+from viewrank.operators.ordered import ordered_parts, ordered_places
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
 from viewrank.operators.windows import window_counts
 from viewrank.plans import pages
@@ -189,3 +189,31 @@ def test_full_rankings_are_dealt_out_once(spark, capsys):
     ranked.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert {tuple(r) for r in ranked.collect()} == {tuple(r) for r in rank_in_window(counts, "key").collect()}
+
+
+@pytest.mark.parametrize("size, slide, part_rows", [(600, 5, 500), (3600, 300, 7), (60, 60, 10**6)])
+def test_runs_rank_like_their_windows(spark, monkeypatch, size, slide, part_rows):
+    monkeypatch.setattr(ranking, "PART_ROWS", part_rows)
+    df = spark.createDataFrame(_rows(6), ROW).where("event_time IS NOT NULL")  # some keys are null
+    ranked = rank_all(window_counts(df, "key", size, slide, as_runs=True), "key", slide)
+    want = rank_in_window(window_counts(df, "key", size, slide), "key")
+    columns = ["window_end", "rank", "key", "view_count"]
+    got = sorted(str(tuple(r)) for r in ranked.select(columns).collect())
+    assert got == sorted(str(tuple(r)) for r in want.select(columns).collect()) and got
+    assert rank_all(window_counts(df.limit(0), "key", size, slide, as_runs=True), "key", slide).count() == 0
+
+
+def test_page_ranking_deals_out_runs_instead_of_windows(spark, monkeypatch, tmp_path):
+    dealt = []
+
+    def noted(rows, *order, **options):
+        dealt.append(rows.count())
+        return ordered_places(rows, *order, **options)
+
+    monkeypatch.setattr(ranking, "ordered_places", noted)
+    # Made-up log lines, each with a URL of its own.
+    lines = [(None, f"10.0.0.1 - - 02/03/2026:00:00:{i:02} +0000 GET /{i}".encode(), "t", 0, i, EPOCH, 0) for i in range(60)]
+    records = spark.createDataFrame(lines, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records.write.parquet(f"{tmp_path}/access_records.parquet")
+    assert pages.page_rank_in_window(spark, str(tmp_path)).count() == 60 * 120
+    assert 60 <= sum(dealt) <= 2 * 60

page_rank_in_window: deal out runs of constant count, not every window

Symptom: The query read over 100 times as many rows as the log has: each URL was listed for each of its 120 windows before the ranking sorted, stored and joined them.
Evidence: Over 1.8 million log lines, 190 million rows were read, 2,330 MB shuffled and 1,651 MB spilled, for 93 million ranked rows. The window counts were also computed a second time, only to find the bounds of the parts.
Fix: The counts are stored once as runs of windows with the same count. Runs are dealt to tasks in rank order, and only the last step lists their windows and numbers them. The number of tasks follows from the rows to rank.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4794 -> 2825 s, shuffle 6.75 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 0.99 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 403 -> 273 MB; at 6 GB of input CPU 20677 -> 11348 s, shuffle 28.59 -> 8.70 GB, spill 0.40 -> 0.00 GB, read 27.28 -> 4.91 GB, longest task 136 -> 29 s, peak JVM execution memory of a task 956 -> 638 MB; with hot keys, at 1 GB of input CPU 4933 -> 2955 s, shuffle 6.75 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 0.99 GB, longest task 70 -> 17 s, peak JVM execution memory of a task 403 -> 273 MB.

@@ -31,8 +31,12 @@ def ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
     return written_once(rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()), "ordered")
 
 
-def ordered_places(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """As ``ordered_parts``, with each part sorted, and ``_place``, the number of rows before a row in its part."""
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def ordered_places(rows: DataFrame, *order: Column | str, parts: int | None = None) -> DataFrame:
+    """As ``ordered_parts``, with each part sorted, and ``_place``, the number of rows before a row in its part.
+
+    ``parts`` is the number of parts to make; without it, the session's settings decide.
+    """
+    dealt = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+    placed = dealt.sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PART))
     return written_once(placed.withColumns({PART: F.spark_partition_id(), PLACE: place}), "ordered", **AS_DIFFERENCES)

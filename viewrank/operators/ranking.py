@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.ordered import PART, PLACE, ordered_places
+from viewrank.operators.windows import every_window
 from viewrank.session import written_once
 
 RANKED_COLUMNS = ["window_end", "rank", "view_count"]
 
+# Ranked rows for which one more part is made, so that a task can sort its rows in memory.
+PART_ROWS = 1_000_000
+
 
 def rank_in_window(counts: DataFrame, key: str, window_col: str = "window_end", by: list[str] | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each window by ``view_count`` desc, ``key`` asc."""
@@ -25,14 +29,19 @@ def rank_in_window(counts: DataFrame, key: str, window_col: str = "window_end",
     return counts.withColumn("rank", F.row_number().over(w))
 
 
-def rank_all(counts: DataFrame, key: str) -> DataFrame:
+def rank_all(counts: DataFrame, key: str, slide: int | None = None) -> DataFrame:
     """The ranks of ``rank_in_window`` for every key, however many one window holds.
 
+    With the windows' ``slide``, ``counts`` are the runs of ``window_counts``. Where windows
+    overlap a lot, these are far fewer than the rows to rank.
+
     Rows are dealt to parts in rank order and numbered there, so they cross the
     network once. A row's rank is its place, less that of the window's first row in
     the part, plus the window's rows in earlier parts. These differences are stored, as
     Spark then knows their size and can send them to all tasks instead of the ranked rows.
     """
+    if slide is not None:
+        return _rank_runs(counts, key, slide)
     placed = ordered_places(counts, "window_end", F.desc("view_count"), key)
     found = placed.groupBy("window_end", PART).agg(F.count("*").alias("_rows"), F.min(PLACE).alias("_first"))
     earlier = Window.partitionBy("window_end").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -41,6 +50,26 @@ def rank_all(counts: DataFrame, key: str) -> DataFrame:
     return placed.join(shifts, ["window_end", PART]).select(*counts.columns, (F.col(PLACE) + F.col("_shift")).alias("rank"))
 
 
+def _rank_runs(runs: DataFrame, key: str, slide: int) -> DataFrame:
+    """``rank_all`` for runs: only these are stored and cross the network, not their rows of every window.
+
+    Within a time block, runs have the same order in all windows. They are dealt to parts in this
+    order, and each part numbers its rows of a window, beginning after those in earlier parts.
+    """
+    runs = written_once(runs, "runs")
+    rows = runs.agg(F.sum((F.col("last") - F.col("e")) / slide + 1)).first()[0] or 0
+    parts = int(rows // PART_ROWS) + 1
+    placed = ordered_places(runs, "start", F.desc("view_count"), key, parts=parts)
+    found = every_window(placed, [PART], slide).groupBy("window_end", PART).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("window_end").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    split = found.select("window_end", PART, F.sum("_rows").over(earlier).alias("_earlier")).where("_earlier > 0")
+    numbered = every_window(placed.repartitionById(parts, PART), [key, PART, PLACE], slide).withColumn(
+        "_row", F.row_number().over(Window.partitionBy("window_end", PART).orderBy(PLACE))
+    )
+    ranked = numbered.join(written_once(split, "shifts"), ["window_end", PART], "left")
+    return ranked.select(key, "window_end", "view_count", (F.col("_row") + F.coalesce("_earlier", F.lit(0))).alias("rank"))
+
+
 def top_n(counts: DataFrame, key: str, n: int, window_col: str = "window_end", by: list[str] | None = None) -> DataFrame:
     """The first ``n`` ranks of each window (fewer if the window has fewer keys)."""
     if n < 1:

@@ -61,6 +61,7 @@ def window_counts(
     block: int | None = None,
     top: int | None = None,
     by: list[str] | None = None,
+    as_runs: bool = False,
 ) -> DataFrame:
     """Rows per ``key`` and window as ``(*by, key, window_end, view_count)``.
 
@@ -71,7 +72,10 @@ def window_counts(
     window ends that one partition of a key handles. With the columns ``by``,
     each of their values is counted apart. ``top`` leaves out keys that are not
     among the first ``top`` of a window (by count descending, key ascending); a
-    few others may stay.
+    few others may stay. ``as_runs`` gives the same counts in fewer rows, which
+    ``every_window`` expands: one for all window ends from ``e`` to ``last`` (epoch
+    seconds) between which a count doesn't change. No run goes beyond its time
+    block, which begins at ``start``.
     """
     check_window(size, slide)
     keys = [*(by or []), key]
@@ -108,8 +112,13 @@ def window_counts(
     runs = runs.select(*keys, "e", run_end.alias("last"), "view_count", start.alias("start"))
     if top is not None:
         runs = _leading_spans(runs, key, by or [], slide, block // slide, top)
-    counts = runs.select(*keys, F.explode(F.sequence("e", "last", F.lit(slide))).alias("e"), "view_count")
-    return counts.select(*keys, to_time(F.col("e")).alias("window_end"), "view_count")
+    return runs if as_runs else every_window(runs, keys, slide)
+
+
+def every_window(runs: DataFrame, keep: list[str], slide: int) -> DataFrame:
+    """Runs of constant count as one row per window: ``(*keep, window_end, view_count)``."""
+    counts = runs.select(*keep, F.explode(F.sequence("e", "last", F.lit(slide))).alias("e"), "view_count")
+    return counts.select(*keep, to_time(F.col("e")).alias("window_end"), "view_count")
 
 
 def _leading_spans(runs: DataFrame, key: str, by: list[str], slide: int, ends: int, top: int) -> DataFrame:

@@ -67,14 +67,14 @@ def page_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_windows(filter_get_requests(spark, tables_dir), POSITION + ["url"], SIZE, SLIDE)
 
 
-def page_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """GET requests per URL and sliding window, every row counted."""
-    return window_counts(filter_get_requests(spark, tables_dir), "url", SIZE, SLIDE)
+def page_view_counts(spark: SparkSession, tables_dir: str, as_runs: bool = False) -> DataFrame:
+    """GET requests per URL and sliding window, every row counted (``as_runs`` as in ``window_counts``)."""
+    return window_counts(filter_get_requests(spark, tables_dir), "url", SIZE, SLIDE, as_runs=as_runs)
 
 
 def page_rank_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every URL ranked within each window (no rank limit)."""
-    return ranked_rows(rank_all(page_view_counts(spark, tables_dir), "url"), "url")
+    return ranked_rows(rank_all(page_view_counts(spark, tables_dir, as_runs=True), "url", SLIDE), "url")
 
 
 def top_pages(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
