@@ -16,7 +16,7 @@ from viewrank.operators.arrival import with_prior_max
 from viewrank.operators.ordered import ordered_parts, ordered_places
 from viewrank.operators.ranking import rank_all, rank_in_window, top_n
 from viewrank.operators.windows import window_counts
-from viewrank.plans import pages
+from viewrank.plans import pages, traffic
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 ROW = T.StructType(
@@ -217,3 +217,21 @@ def test_page_ranking_deals_out_runs_instead_of_windows(spark, monkeypatch, tmp_
     records.write.parquet(f"{tmp_path}/access_records.parquet")
     assert pages.page_rank_in_window(spark, str(tmp_path)).count() == 60 * 120
     assert 60 <= sum(dealt) <= 2 * 60
+
+
+def test_log_lines_are_counted_by_compiled_code(spark, capsys, tmp_path):
+    """Java doesn't compile methods of 8,000 bytes and more, and runs them several times slower."""
+    records = spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    records.write.parquet(f"{tmp_path}/access_records.parquet")
+    counts = traffic.crawler_share(spark, str(tmp_path))
+    with session.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_rows_without_event_time_are_in_no_window(spark):
+    df = spark.createDataFrame(_rows(7), ROW)
+    assert df.where("event_time IS NULL").count() > 0
+    got = Counter({(r["key"], int(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp())): r["view_count"] for r in window_counts(df, "key", 3600, 300).collect()})
+    assert got == _brute_counts(_rows(7), 3600, 300)

crawler_share: count log lines with code that Java compiles

Symptom: The query spent over half of its CPU time on parsing and counting log lines, about 50 microseconds a line.
Evidence: A condition that held for every row with an event time repeated the parsing of that time. The generated method grew to 8,937 bytes; Java compiles none of 8,000 or more, so it was interpreted.
Fix: Where no first window is given, rows only need an event time. The condition on windows is left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1710 -> 1003 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8329 -> 3862 s, shuffle 6.75 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 112 -> 39 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1471 -> 957 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -81,9 +81,11 @@ def window_counts(
     keys = [*(by or []), key]
     panes = with_pane(events, slide, time_col)
     lo = F.col("p") + slide
-    if first_end is not None:
-        lo = F.greatest(lo, F.coalesce(first_end, lo))
-    panes = panes.withColumn("lo", lo).where(F.col("lo") <= F.col("p") + size)
+    if first_end is None:
+        # Conditions on ``lo`` would repeat the parsing of the event time until Java no longer compiles the step.
+        panes = panes.where(F.col(time_col).isNotNull()).withColumn("lo", lo)
+    else:
+        panes = panes.withColumn("lo", F.greatest(lo, F.coalesce(first_end, lo))).where(F.col("lo") <= F.col("p") + size)
     per_pane = panes.groupBy(*keys, "p", "lo").agg(F.count(F.lit(1)).alias("n"))
     block = block or size
     check_window(block, slide)
